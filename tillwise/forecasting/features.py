@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ YOY_SHIFT = 364  # whole weeks, so that both windows hold the same weekdays
 YOY_GUARD = 1e-6
 LOGGED = ("lag_7", "lag_30", "lag_365", "roll_mean_7", "roll_mean_30")
 TREND_ORIGIN = dt.date(2020, 1, 1)
+_MAX_BLOCKS = 6
 
 # Retail seasons as (calendar feature, first, last). The lunar new year counts for all of January and February.
 SEASONS = {
@@ -77,27 +78,28 @@ def lag_features(df: DataFrame, series: SeriesSpec = STORE_REVENUE, lags: Sequen
     return df.withColumns({f"lag_{lag}": F.lag(value, lag).over(in_order) for lag in lags})
 
 
-def _scanned_window(value: Column, series: SeriesSpec, rows: int) -> Column:
-    """Sum, sum of squared deviations and maximum of the previous ``rows`` values, if all exist."""
+def _scanned_window(series: SeriesSpec, rows: int) -> dict[str, Column]:
+    """Sum, sum of squared deviations and maximum of the previous ``rows`` values; no sum unless all exist."""
     frame = series.in_order.rowsBetween(-rows, -1)
-    summary = F.struct(
-        F.sum(value).over(frame).alias("sum"),
-        (F.var_pop(value).over(frame) * rows).alias("squares"),
-        F.max(value).over(frame).alias("max"),
-    )
-    return F.when(F.count(value).over(frame) == rows, summary)
-
-
-def _merged_window(parts: Sequence[Column], rows: int) -> Column:
-    """The same summary from those of equally long adjoining windows (Chan, Golub and LeVeque, 1979)."""
-    sums = [part["sum"] for part in parts]
-    between = sum((a - b) * (a - b) for a, b in combinations(sums, 2)) / rows
-    summary = F.struct(
-        sum(sums).alias("sum"),
-        (sum(part["squares"] for part in parts) + between).alias("squares"),
-        F.greatest(*[part["max"] for part in parts]).alias("max"),
-    )
-    return F.when(sum(sums).isNotNull(), summary)
+    return {
+        f"_sum_{rows}": F.when(F.count("_units").over(frame) == rows, F.sum("_units").over(frame)),
+        f"_squares_{rows}": F.var_pop("_units").over(frame) * rows,
+        f"_max_{rows}": F.max("_units").over(frame),
+    }
+
+
+def _merged_statistics(blocks: Sequence[str], rows: int, units: int) -> list[str]:
+    """SQL for a window's statistics from those of its equal blocks (Chan, Golub and LeVeque, 1979)."""
+    sums, squares, maxima = ([f"_{part}_{block}" for block in blocks] for part in ("sum", "squares", "max"))
+    # Measured from the first block, equal blocks differ by exactly zero.
+    offsets = [f"({other} - {sums[0]})" for other in sums]
+    between = f"{len(blocks)} * ({' + '.join(f'pow({x}, 2)' for x in offsets)}) - pow({' + '.join(offsets)}, 2)"
+    variance = f"try_divide({' + '.join(squares)} + ({between}) / {rows}, {rows - 1})"
+    return [
+        f"({' + '.join(sums)}) / {rows * units} as roll_mean_{rows}",
+        f"sqrt({variance}) / {units} as roll_std_{rows}",
+        f"nvl2({' + '.join(sums)}, greatest({', '.join(maxima)}, null), null) / {units} as roll_max_{rows}",
+    ]
 
 
 def rolling_features(df: DataFrame, series: SeriesSpec = STORE_REVENUE, windows: Sequence[int] = WINDOWS) -> DataFrame:
@@ -108,25 +110,17 @@ def rolling_features(df: DataFrame, series: SeriesSpec = STORE_REVENUE, windows:
     Amounts are added in whole units, so equal windows have equal means in any order.
     """
     units, in_order = units_per_one(df, series.value), series.in_order
-    summarised = df.withColumn("_units", double(F.col(series.value) * units))
-    for rows in sorted(windows):
-        step = next((rows // parts for parts in (2, 3, 4) if rows / parts in windows), None)
-        if step is None:
-            summary = _scanned_window(F.col("_units"), series, rows)
-        else:
-            earlier = {f"_{step}_back_{back}": F.lag(f"_{step}", back).over(in_order) for back in range(step, rows, step)}
-            summarised = summarised.withColumns(earlier)
-            summary = _merged_window([F.col(name) for name in (f"_{step}", *earlier)], rows)
-        summarised = summarised.withColumn(f"_{rows}", summary)
-
-    statistics = []
+    scanned, shifted, statistics = {}, {}, []
     for rows in windows:
-        statistics += [
-            (F.col(f"_{rows}.sum") / rows / units).alias(f"roll_mean_{rows}"),
-            (F.sqrt(ratio(f"_{rows}.squares", F.lit(rows - 1))) / units).alias(f"roll_std_{rows}"),
-            (F.col(f"_{rows}.max") / units).alias(f"roll_max_{rows}"),
-        ]
-    return summarised.select(*df.columns, *statistics)
+        step = min(shorter for shorter in windows if rows % shorter == 0 and rows <= _MAX_BLOCKS * shorter)
+        if f"_sum_{step}" not in scanned:
+            scanned |= _scanned_window(series, step)
+        earlier = range(step, rows, step)
+        for back, part in product(earlier, ("sum", "squares", "max")):
+            shifted[f"_{part}_{step}_back_{back}"] = F.lag(f"_{part}_{step}", back).over(in_order)
+        statistics += _merged_statistics([f"{step}", *(f"{step}_back_{back}" for back in earlier)], rows, units)
+    blocks = df.withColumn("_units", double(F.col(series.value) * units)).withColumns(scanned).withColumns(shifted)
+    return blocks.selectExpr("*", *statistics).drop("_units", *scanned, *shifted)
 
 
 def ewm_gain(span: int) -> float:

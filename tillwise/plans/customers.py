@@ -8,6 +8,8 @@ from tillwise.functions.numeric import as_doubles
 from tillwise.operators import cohorts, customers, sales
 from tillwise.sources import schemas
 from tillwise.sources.catalog import Catalog
+from tillwise.sources.storage import scratch_folder
+from tillwise.streaming.cohort_merge import CohortStore
 
 
 def _order_counts(shop: Catalog) -> DataFrame:
@@ -52,6 +54,13 @@ def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
     return cohorts.cohort_retention(Catalog(spark, tables).raw(schemas.ORDERS))
 
 
+def incremental_cohort_merge(spark: SparkSession, tables: str) -> DataFrame:
+    """Cohort retention as it stood after each yearly load of orders, built by merging the loads in turn."""
+    store = CohortStore(spark, scratch_folder(spark, "cohorts"))
+    store.merge_yearly_loads(Catalog(spark, tables).raw(schemas.ORDERS))
+    return store.cells().selectExpr("load_no as load_year", "* except (load_no)")
+
+
 def retention_curve(spark: SparkSession, tables: str) -> DataFrame:
     """The mean retention curve with its spread and the churn cliff."""
     return cohorts.retention_curve(cohort_retention(spark, tables))

@@ -80,15 +80,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, options: Mapping[str, object] | None = None) -> DataFrame:
     """Write a Parquet table, replacing an earlier version, and return it as read from storage."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**options or {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute a result once for several readers. It survives the loss of any executor."""
-    return write_table(df, f"{scratch_folder(df.sparkSession, label)}/rows")
+    # Scratch tables hold mostly distinct numbers, for which building dictionaries is wasted work.
+    return write_table(df, f"{scratch_folder(df.sparkSession, label)}/rows", {"parquet.enable.dictionary": False})
 
 
 def write_report(folder: str, tables: Mapping[str, DataFrame]) -> Report:
