@@ -3,6 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.made_up import awkward_tables, planted_tables
+from tests.support import write_catalog
+from tillwise import Catalog
 from tillwise.session import build_session
 
 
@@ -25,3 +28,18 @@ def spark(tmp_path_factory):
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Catalog:
+    return Catalog(spark, write_catalog(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)))
+
+
+@pytest.fixture(scope="session")
+def planted(spark, tmp_path_factory) -> Catalog:
+    return Catalog(spark, write_catalog(tmp_path_factory.mktemp("planted"), planted_tables()))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> Catalog:
+    return Catalog(spark, write_catalog(tmp_path_factory.mktemp("empty"), {}))

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tillwise.sources import schemas
 
@@ -73,10 +74,8 @@ def _ordered(result: pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [
-        (field.name, field.type) for field in expected.schema
-    ]
-    assert actual.num_rows == expected.num_rows
+    shapes = [(rows.num_rows, [f"{field.name} {field.type}" for field in rows.schema]) for rows in (actual, expected)]
+    assert shapes[0] == shapes[1], shapes
     for got, wanted in zip(_ordered(actual), _ordered(expected)):
         for name, a, b in zip(actual.column_names, got, wanted):
             both_floats = isinstance(a, float) and isinstance(b, float)
@@ -84,6 +83,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
             assert same, f"{name}: {a!r} != {b!r} in {got}"
 
 
+def close_to(expected: float | None, **tolerance):
+    """``pytest.approx`` with a tolerance, for a value that may be null."""
+    return None if expected is None else pytest.approx(expected, **tolerance)
+
+
 def rows_of(df, *columns: str) -> list[tuple]:
     """The named columns as tuples, sorted by them."""
     return [tuple(row) for row in df.select(*columns).orderBy(*columns).collect()]

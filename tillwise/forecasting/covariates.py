@@ -41,8 +41,9 @@ def with_traffic_features(df: DataFrame, daily: DataFrame, series: SeriesSpec =
 
 def with_inventory_features(df: DataFrame, monthly: DataFrame, date: str, lag_months: int = 0) -> DataFrame:
     """The stock health of the row's month, or of the month ``lag_months`` before it."""
+    measures = [double(name).alias(name) for name in INVENTORY_FEATURES]
     # One row per calendar month, however many products there are.
-    months = F.broadcast(monthly.select(F.add_months("month_start", lag_months).alias("_month"), *INVENTORY_FEATURES))
+    months = F.broadcast(monthly.select(F.add_months("month_start", lag_months).alias("_month"), *measures))
     return df.join(months, F.trunc(date, "month") == F.col("_month"), "left").drop("_month")
 
 

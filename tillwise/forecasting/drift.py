@@ -7,6 +7,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,11 +30,12 @@ def ks_probability(n: int, m: int, distance: int) -> float:
         exponent = 2 * distance**2 / (n * m * (n + m))
         terms = range(1, 2 + int(math.sqrt(40 / max(exponent, 0.02))))
         return 1.0 if exponent < 0.02 else 2 * sum((-1) ** (k - 1) * math.exp(-exponent * k * k) for k in terms)
-    paths = math.comb(n + m, n)
     if n == m:
-        steps = -(-distance // n)
-        return 2 * sum((-1) ** (k - 1) * math.comb(2 * n, n - k * steps) for k in range(1, n // steps + 1)) / paths
-    inside = [1] + [0] * m
+        # By reflection, the share of paths that reach each multiple of the distance counts with alternating sign.
+        steps, i = -(-distance // n), np.arange(n)
+        reaching = np.cumprod((n - i) / (n + i + 1))[steps - 1 :: steps]
+        return min(2 * (reaching[::2].sum() - reaching[1::2].sum()), 1.0)
+    paths, inside = math.comb(n + m, n), [1] + [0] * m
     for i in range(n + 1):
         low, high = max((i * m - distance) // n + 1, 0), min(-(-(i * m + distance) // n), m + 1)
         inside = [0] * low + list(accumulate(inside[low:high])) + [0] * (m + 1 - high)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.forecasting import covariates, drift, features, projections, splits
 from tillwise.forecasting.covariates import Covariates
 from tillwise.forecasting.horizon import PLANNING_HORIZON
-from tillwise.functions.numeric import as_doubles, double
+from tillwise.functions.numeric import as_doubles
 from tillwise.operators.inventory import INVENTORY_FEATURES, inventory_monthly
 from tillwise.operators.joins import with_scalars
 from tillwise.operators.traffic import daily_traffic
@@ -48,8 +48,7 @@ def smoothed_level_features(spark: SparkSession, tables: str) -> DataFrame:
 def covariate_features(spark: SparkSession, tables: str) -> DataFrame:
     """Traffic, promotion and inventory features of every store day."""
     shop = Catalog(spark, tables)
-    days = Covariates.from_catalog(shop).attach(shop.ledger.select("store_id", "sales_date"))
-    return days.withColumn("total_units_sold", double("total_units_sold"))
+    return Covariates.from_catalog(shop).attach(shop.ledger.select("store_id", "sales_date"))
 
 
 def training_matrix(spark: SparkSession, tables: str) -> DataFrame:

@@ -40,12 +40,16 @@ def run_together(spark: SparkSession, action: Callable[[Item], Result], items: I
         return {item: future.result() for item, future in running.items()}
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(width or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash rows by ``keys`` over the session's full shuffle width.
 
     Adaptive execution sizes partitions by bytes. Long windows and model fits cost far more CPU
     than their bytes suggest, so they ask for the whole width and are not coalesced.
     """
-    conf = df.sparkSession.conf
-    width = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return df.repartition(int(width or conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_width(df.sparkSession), *keys)
