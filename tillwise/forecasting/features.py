@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import DAYS_PER_YEAR
-from tillwise.functions.numeric import clamp, double, ratio, units_per_one
+from tillwise.functions.numeric import clamp, double, or_zero, ratio, units_per_one, zero_if_tiny
 from tillwise.series import STORE_REVENUE, SeriesSpec
 
 LAGS = (7, 14, 30, 90, 180, 365, 730)
@@ -66,8 +66,7 @@ def calendar_features(
     features = {name: part(date) for name, part in _DATE_PARTS.items()}
     for cycle, (part, length) in _CYCLES.items():
         angle = 2 * math.pi * part(date) / length
-        for name, wave in ((f"sin_{cycle}", F.sin(angle)), (f"cos_{cycle}", F.cos(angle))):
-            features[name] = F.when(F.abs(wave) > 1e-12, wave).otherwise(0.0)
+        features |= {f"sin_{cycle}": zero_if_tiny(F.sin(angle)), f"cos_{cycle}": zero_if_tiny(F.cos(angle))}
     flags = {name: features[part].between(first, last).cast("int") for name, (part, first, last) in seasons.items()}
     return df.withColumns(features | flags)
 
@@ -128,31 +127,36 @@ def ewm_gain(span: int) -> float:
     return 2 / (span + 1)
 
 
+def _rows_to_fade(span: int, weight: float) -> int:
+    return math.ceil(math.log(weight) / math.log(1 - ewm_gain(span)))
+
+
 def ewm_features(df: DataFrame, series: SeriesSpec = STORE_REVENUE, spans: Sequence[int] = EWM_SPANS) -> DataFrame:
     """``ewm_<span>``: the exponentially weighted mean of all earlier values, starting at the first.
 
     The recurrence is a running sum of values divided by powers of the decay. Those powers would
-    overflow on a long series, so the sum restarts in blocks over which the decay reaches 1e-100,
-    and each block takes over the state at the end of the one before. Values must not be null.
+    overflow on a long series, so the sum restarts in blocks, and each block takes over the state
+    at the end of the one before. A block is so long that still earlier ones weigh under 1e-30.
+    Values must not be null.
     """
-    in_order, step, block_state = series.in_order, F.col("_step"), F.col("_block_state")
-    smoothed = df.withColumns(
-        {"_step": F.row_number().over(in_order) - 2, "_previous": F.lag(double(series.value)).over(in_order)}
-    )
+    in_order, step, so_far = series.in_order, F.col("_step"), (Window.unboundedPreceding, Window.currentRow)
+    numbered = {"_step": F.row_number().over(in_order) - 2, "_previous": F.lag(double(series.value)).over(in_order)}
+    blocks, within_block, states = {}, {}, {}
     for span in spans:
-        gain = ewm_gain(span)
-        block = math.ceil(-100 / math.log10(1 - gain))
-        offset = F.pmod(step, block)
+        gain, own = ewm_gain(span), F.col(f"_own_{span}")
+        # Spans share a block length, and with it a sort, unless their powers would overflow in it.
+        length = min(_rows_to_fade(max(spans), 1e-30), _rows_to_fade(span, 1e-200))
+        offset = F.pmod(step, length)
         faded = F.pow(1 - gain, offset)
-        this_block = Window.partitionBy(*series.keys, step - offset).orderBy(series.date)
+        blocks[f"_block_{length}"] = step - offset
+        block = Window.partitionBy(*series.keys, f"_block_{length}").orderBy(series.date).rowsBetween(*so_far)
         weighted = F.col("_previous") * F.when(step == 0, 1.0).otherwise(gain) / faded
-        running = F.sum(weighted).over(this_block.rowsBetween(Window.unboundedPreceding, 0))
-        handed_over = F.last(F.when(offset == block - 1, block_state), ignorenulls=True).over(
-            in_order.rowsBetween(Window.unboundedPreceding, -1)
-        )
-        state = block_state + F.coalesce(handed_over, F.lit(0.0)) * faded * (1 - gain)
-        smoothed = smoothed.withColumn("_block_state", running * faded).withColumn(f"ewm_{span}", state)
-    return smoothed.drop("_step", "_previous", "_block_state")
+        within_block[f"_own_{span}"] = F.sum(weighted).over(block) * faded
+        block_end = F.last(F.when(offset == length - 1, own), ignorenulls=True)
+        inherited = or_zero(block_end.over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        states[f"ewm_{span}"] = own + inherited * faded * (1 - gain)
+    smoothed = df.withColumns(numbered).withColumns(blocks).withColumns(within_block).withColumns(states)
+    return smoothed.select(*df.columns, *states)
 
 
 def yoy_features(df: DataFrame, series: SeriesSpec = STORE_REVENUE, windows: Sequence[int] = YOY_WINDOWS) -> DataFrame:

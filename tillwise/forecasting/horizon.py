@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,6 +29,13 @@ class Horizon:
     def n_days(self) -> int:
         return (self.end - self.start).days + 1
 
+    def step_of(self, date: str) -> Column:
+        """Days since the start: 0 on the first horizon day and negative in history."""
+        return F.datediff(date, F.lit(self.start)).alias("step")
+
+    def date_of(self, step: str) -> Column:
+        return F.date_add(F.lit(self.start), step)
+
     def history(self, df: DataFrame, date: str) -> DataFrame:
         return df.where(F.col(date) < self.start)
 

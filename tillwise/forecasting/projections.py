@@ -58,26 +58,31 @@ def project_inventory(monthly: DataFrame, horizon: Horizon, base_year: int | Non
 
 
 def _carry_forward(known: pd.DataFrame, horizon: Horizon) -> pd.DataFrame:
-    """Fill one series' horizon day by day on a dense calendar, keeping running totals per calendar month."""
-    known_dates = pd.DatetimeIndex(known["traffic_date"])
-    origin = min(known_dates[0], pd.Timestamp(horizon.start) - pd.Timedelta(days=max(TRAFFIC_LOOKBACKS)))
-    calendar = pd.date_range(origin, horizon.end)
-    first, months = len(calendar) - horizon.n_days, calendar.month.to_numpy() - 1
-    dense = known[list(TRAFFIC_MEASURES)].astype(float).set_index(known_dates).reindex(calendar)
-    values, exists = dense.to_numpy(copy=True), calendar.isin(known_dates)
-    sums, counts = (dense.groupby(months).agg(name).to_numpy(float, copy=True) for name in ("sum", "count"))
-
-    exists[first:] = True
-    days = np.arange(first, len(calendar))
-    lookback = np.select([exists[days - back] for back in TRAFFIC_LOOKBACKS], TRAFFIC_LOOKBACKS)
-    with np.errstate(invalid="ignore"):
-        for day, back, month in zip(days, lookback, months[first:]):
-            values[day] = values[day - back] if back else sums[month] / counts[month]
-            present = ~np.isnan(values[day])
-            np.add(sums[month], values[day], out=sums[month], where=present)
-            counts[month] += present
-    basis = [f"lag_{back}" if back else "month_mean" for back in lookback]
-    return pd.DataFrame(values[first:], columns=TRAFFIC_MEASURES).assign(traffic_date=calendar[first:].date, basis=basis)
+    """Fill one key's horizon in order. ``step`` counts days from its start, so known days are negative.
+
+    A day is held as (value or 0, 1 or 0) per measure. Days then add up to (sum, count) per
+    calendar month, and dividing that by the count gives a day again.
+    """
+
+    def month_of(steps: np.ndarray) -> np.ndarray:
+        return (np.datetime64(horizon.start) + steps).astype("datetime64[M]").astype(int) % 12
+
+    measured, known_steps = known[list(TRAFFIC_MEASURES)].to_numpy(float), known["step"].to_numpy()
+    known_days = np.stack([np.nan_to_num(measured), ~np.isnan(measured)], axis=1)
+    totals = np.tensordot(month_of(known_steps) == np.arange(12)[:, None], known_days, 1)
+
+    # Negative steps index the last year's days at the end of these arrays.
+    steps, reach = np.arange(horizon.n_days), max(TRAFFIC_LOOKBACKS)
+    days, exists = np.zeros((len(steps) + reach, *totals.shape[1:])), np.arange(len(steps) + reach) < len(steps)
+    in_reach = known_steps >= -reach
+    days[known_steps[in_reach]], exists[known_steps[in_reach]] = known_days[in_reach], True
+    lookbacks = np.select([exists[steps - back] for back in TRAFFIC_LOOKBACKS], TRAFFIC_LOOKBACKS).tolist()
+    for step, (back, month) in enumerate(zip(lookbacks, month_of(steps).tolist())):
+        days[step] = days[step - back] if back else totals[month] / np.maximum(totals[month, 1], 1)
+        totals[month] += days[step]
+
+    projected = pd.DataFrame(np.where(days[steps, 1], days[steps, 0], np.nan), columns=TRAFFIC_MEASURES)
+    return projected.assign(step=steps, basis=[f"lag_{back}" if back else "month_mean" for back in lookbacks])
 
 
 def project_traffic(daily: DataFrame, horizon: Horizon, keys: Sequence[str] = STORE_REVENUE.keys) -> DataFrame:
@@ -86,10 +91,12 @@ def project_traffic(daily: DataFrame, horizon: Horizon, keys: Sequence[str] = ST
     A day copies the day 365 earlier, else the day 364 earlier, else takes the mean of its calendar
     month so far; ``basis`` says which. Projected days feed later ones, so each key is walked in order.
     """
-    measures = ", ".join(f"{name} double" for name in TRAFFIC_MEASURES)
-    return apply_per_series(
-        horizon.history(daily, "traffic_date"),
-        SeriesSpec(tuple(keys), "traffic_date", "sessions"),
-        lambda known: _carry_forward(known, horizon).assign(traffic_source="projected"),
-        f"traffic_date date, traffic_source string, basis string, {measures}",
+    known = horizon.history(daily, "traffic_date").select(*keys, horizon.step_of("traffic_date"), *TRAFFIC_MEASURES)
+    projected = apply_per_series(
+        known,
+        SeriesSpec(tuple(keys), "step", "sessions"),
+        lambda rows: _carry_forward(rows, horizon),
+        ", ".join(["step int", "basis string", *(f"{name} double" for name in TRAFFIC_MEASURES)]),
     )
+    source = F.lit("projected").alias("traffic_source")
+    return projected.select(*keys, horizon.date_of("step").alias("traffic_date"), source, "basis", *TRAFFIC_MEASURES)

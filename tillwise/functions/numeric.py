@@ -59,6 +59,17 @@ def denoised(value: ColumnOrName, decimals: int = 12) -> Column:
     return F.round(value, decimals)
 
 
+def zero_if_tiny(value: ColumnOrName, limit: Column | float = 1e-12) -> Column:
+    """Exactly 0 for a value that is no more than arithmetic noise."""
+    return F.when(F.abs(value) <= limit, 0.0).otherwise(column(value))
+
+
+def leading_bits(value: ColumnOrName, bits: int = 40) -> Column:
+    """A value of any size without its last binary digits, so that results equal in theory are equal."""
+    unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) - bits)
+    return F.coalesce(F.rint(column(value) / unit) * unit, value)
+
+
 def bin_label(value: ColumnOrName, edges: Sequence[float], labels: Sequence | None = None) -> Column:
     """Label of the right-closed bin ``(edges[i], edges[i + 1]]`` holding the value; null outside.
 

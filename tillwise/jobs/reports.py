@@ -46,12 +46,13 @@ def business_questions(shop: Catalog, folder: str) -> Report:
 
 def executive_summary(shop: Catalog, folder: str) -> Report:
     """The headline KPIs and the company-wide tables behind them."""
+    takings = materialize(sales.profit_and_loss(shop.ledger, "sales_date"), "company-days")
     return write_report(
         folder,
         {
-            "kpis": overview.kpi_summary(shop),
-            "monthly_pnl": sales.monthly_pnl(shop.ledger, keys=()),
-            "yearly_growth": sales.yearly_growth(shop.ledger, keys=()),
+            "kpis": overview.kpi_summary(shop, takings),
+            "monthly_pnl": sales.monthly_pnl(takings, keys=()),
+            "yearly_growth": sales.yearly_growth(takings, keys=()),
             "revenue_mix": sales.revenue_mix(shop.lines, shop.products),
             "inventory_health": inventory.inventory_health(shop.inventory),
             "monthly_traffic": traffic.traffic_monthly(shop.traffic, keys=()),

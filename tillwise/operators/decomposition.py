@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_index
-from tillwise.functions.numeric import denoised, double
+from tillwise.functions.numeric import denoised, double, zero_if_tiny
 from tillwise.functions.windows import across, gap
 from tillwise.operators.grouped import apply_per_series
 from tillwise.series import SeriesSpec
@@ -132,7 +132,7 @@ def residual_anomalies(parts: DataFrame, errors: DataFrame, series: SeriesSpec,
     return measured.select(
         *series.columns,
         (F.col("trend") + F.col("seasonal")).alias("expected"),
-        "residual",
+        zero_if_tiny("residual").alias("residual"),
         "sigma",
-        (denoised(F.abs("residual") - sigmas * F.col("sigma")) > 0).alias("is_anomaly"),
+        (F.abs(zero_if_tiny("residual")) > sigmas * F.col("sigma")).alias("is_anomaly"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,9 +11,10 @@ from tillwise.series import SeriesSpec
 from tillwise.session import spread
 
 
-def key_ddl(df: DataFrame, series: SeriesSpec) -> str:
-    """The series keys with their types, for the schema of a grouped function."""
-    return ", ".join(f"`{key}` {df.schema[key].dataType.simpleString()}" for key in series.keys)
+def columns_ddl(df: DataFrame, names: Sequence[str]) -> str:
+    """The named columns with their types, for the schema of a function that passes them on."""
+    kinds = dict(df.dtypes)
+    return ", ".join(f"`{name}` {kinds[name]}" for name in names)
 
 
 def apply_per_series(
@@ -30,4 +31,4 @@ def apply_per_series(
         ordered = rows.sort_values(date, ignore_index=True) if date in rows else rows
         return function(ordered).assign(**dict(zip(keys, key)))
 
-    return spread(df, *keys).groupBy(*keys).applyInPandas(run, f"{key_ddl(df, series)}, {schema}")
+    return spread(df, *keys).groupBy(*keys).applyInPandas(run, f"{columns_ddl(df, keys)}, {schema}")

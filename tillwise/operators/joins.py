@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 HOT_KEY_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.05
-MIN_SALTS = 16
+MIN_SALTS = 64
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -60,7 +60,8 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, hot: list, ho
     salts = max(MIN_SALTS, facts.sparkSession.sparkContext.defaultParallelism)
     is_hot = F.col(key).isNull() | F.col(key).isin(hot)
     # The input partition also separates identical rows, and is the same when a task is retried.
-    dealt = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    dealt = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -26,11 +26,15 @@ QUESTIONS = {
 _LOWEST_WINS = (4,)
 
 
-def kpi_summary(shop: Catalog) -> DataFrame:
-    """The headline figures in one row. Revenue comes from the ledger and order values from the lines."""
+def kpi_summary(shop: Catalog, takings: DataFrame) -> DataFrame:
+    """The headline figures in one row.
+
+    Revenue and cost come from ``takings``, which is the ledger or any roll-up of it. Order values
+    come from the lines, so the two need not reconcile.
+    """
     buyers = customers.lifetime_value(shop.customers, customers.buyer_totals(shop.orders))
     totals = with_scalars(
-        sales.profit_and_loss(shop.ledger),
+        sales.profit_and_loss(takings),
         shop.orders.agg(F.count("*").alias("n_orders")),
         buyers.agg(F.count("*").alias("n_customers"), customers.repeat_rate()),
         shop.lines.agg(

@@ -22,27 +22,21 @@ from tillwise.sources import schemas
 Tables = Mapping[str, DataFrame]
 
 
-class ForeignKey(NamedTuple):
-    """A column of ``child`` whose values should occur in the same column of ``parent``."""
-
-    child: str
-    column: str
-    parent: str
-
-
-FOREIGN_KEYS = (
-    ForeignKey(schemas.ORDERS, "customer_id", schemas.CUSTOMERS),
-    ForeignKey(schemas.ORDERS, "zip", schemas.GEOGRAPHY),
-    *(
-        ForeignKey(child, "order_id", schemas.ORDERS)
-        for child in (schemas.LINES, schemas.SHIPMENTS, schemas.RETURNS, schemas.REVIEWS)
-    ),
-    *(
-        ForeignKey(child, "product_id", schemas.PRODUCTS)
-        for child in (schemas.LINES, schemas.RETURNS, schemas.INVENTORY)
-    ),
-)
-PRIMARY_KEYS = {name: table.key for name, table in schemas.TABLES.items() if table.key}
+class Key(NamedTuple):
+    """The columns that identify a row of ``table``, and the tables that refer to it through the same columns."""
+
+    table: str
+    columns: tuple[str, ...]
+    children: tuple[str, ...] = ()
+
+
+_CHILDREN = {
+    schemas.CUSTOMERS: (schemas.ORDERS,),
+    schemas.GEOGRAPHY: (schemas.ORDERS,),
+    schemas.ORDERS: (schemas.LINES, schemas.SHIPMENTS, schemas.RETURNS, schemas.REVIEWS),
+    schemas.PRODUCTS: (schemas.LINES, schemas.RETURNS, schemas.INVENTORY),
+}
+KEYS = tuple(Key(name, table.key, _CHILDREN.get(name, ())) for name, table in schemas.TABLES.items() if table.key)
 # SQL conditions that a sound row does not meet.
 BUSINESS_RULES = {schemas.PRODUCTS: ("cogs>=price",), schemas.LEDGER: ("revenue<=0", "cogs<=0")}
 
@@ -87,36 +81,33 @@ def row_checks(tables: Tables, rules: Mapping[str, Sequence[str]] = BUSINESS_RUL
     )
 
 
-def orphan_count(tables: Tables, link: ForeignKey) -> DataFrame:
-    """Child rows whose key is null or unknown to the parent."""
-    per_key = tables[link.child].groupBy(link.column).agg(F.count("*").alias("n"))
-    orphans = per_key.join(tables[link.parent].select(link.column).distinct(), link.column, "left_anti")
-    return orphans.agg(*_finding("orphans", link.child, link.column, total("n")))
-
+def key_checks(tables: Tables, key: Key) -> DataFrame:
+    """Rows beyond the first of each key, and child rows whose key is null or unknown.
 
-def duplicate_count(tables: Tables, name: str, key: Sequence[str]) -> DataFrame:
-    """Rows beyond the first of each key."""
-    per_key = tables[name].groupBy(*key).agg(F.count("*").alias("n"))
-    return per_key.agg(*_finding("duplicate_keys", name, "*", total(F.col("n") - 1)))
+    All tables are counted per key value in one aggregation, which needs no join and minds no skew.
+    """
+    children = [child for child in key.children if child in tables]
+    sources = list(enumerate([key.table, *children]))
+    tagged = stack(tables[name].select(*key.columns, F.lit(i).alias("_source")) for i, name in sources)
+    per_key = tagged.groupBy(*key.columns).agg(*[F.expr(f"count_if(_source = {i}) as _n{i}") for i, _ in sources])
+    is_unknown = " or ".join(["_n0 = 0", *(f"{_quoted(name)} is null" for name in key.columns)])
+    findings = [_finding("duplicate_keys", key.table, "*", total(F.expr("greatest(_n0 - 1, 0)")))]
+    for i, child in sources[1:]:
+        findings.append(_finding("orphans", child, ",".join(key.columns), total(F.expr(f"if({is_unknown}, _n{i}, 0)"))))
+    return per_key.agg(F.array(*[F.struct(*finding) for finding in findings]).alias("all")).select(F.inline("all"))
 
 
 def missing_day_count(tables: Tables, name: str, series: SeriesSpec = STORE_REVENUE) -> DataFrame:
     """Days without a row between the first and last day of each series, summed."""
     span = F.datediff(F.max(series.date), F.min(series.date)) + 1
-    per_series = tables[name].groupBy(*series.keys).agg((span - F.count_distinct(series.date)).alias("n"))
+    days = tables[name].select(*series.keys, series.date).distinct()
+    per_series = days.groupBy(*series.keys).agg((span - F.count("*")).alias("n"))
     return per_series.agg(*_finding("missing_days", name, "*", total("n")))
 
 
-def audit(
-    tables: Tables,
-    foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS,
-    primary_keys: Mapping[str, Sequence[str]] = PRIMARY_KEYS,
-    rules: Mapping[str, Sequence[str]] = BUSINESS_RULES,
-) -> DataFrame:
+def audit(tables: Tables, keys: Sequence[Key] = KEYS, rules: Mapping[str, Sequence[str]] = BUSINESS_RULES) -> DataFrame:
     """All checks in one table of findings."""
-    findings = [row_checks(tables, rules)]
-    findings += [orphan_count(tables, link) for link in foreign_keys if link.child in tables and link.parent in tables]
-    findings += [duplicate_count(tables, name, key) for name, key in primary_keys.items() if name in tables]
+    findings = [row_checks(tables, rules), *(key_checks(tables, key) for key in keys if key.table in tables)]
     if schemas.LEDGER in tables:
         findings.append(missing_day_count(tables, schemas.LEDGER))
     return stack(findings)

@@ -135,7 +135,7 @@ def regression_uplift(
         "p_value",
         (F.col("p_value") < 1 - confidence).alias("significant"),
         "r2",
-        (100 * ratio("effect", "other_mean")).alias("uplift_pct"),
+        (100 * ratio("effect", zero_if_tiny("other_mean", 1e-9))).alias("uplift_pct"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.forecasting import covariates, drift, features, projections, splits
 from tillwise.forecasting.covariates import Covariates
 from tillwise.forecasting.horizon import PLANNING_HORIZON
-from tillwise.functions.numeric import as_doubles
+from tillwise.functions.numeric import as_doubles, leading_bits
 from tillwise.operators.inventory import INVENTORY_FEATURES, inventory_monthly
 from tillwise.operators.joins import with_scalars
 from tillwise.operators.traffic import daily_traffic
@@ -72,7 +72,9 @@ def training_sample(spark: SparkSession, tables: str) -> DataFrame:
 def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Which of a store's lag and rolling features are distributed differently from 2022 on."""
     described = features.rolling_features(features.lag_features(_revenue(spark, tables)))
-    return drift.feature_drift(described, [*features.LAG_FEATURES, *features.ROLLING_FEATURES], DRIFT_CUTOFF)
+    # The same values in another order give deviations that differ in the last bits, but must tie.
+    tied = described.withColumns({f"roll_std_{rows}": leading_bits(f"roll_std_{rows}") for rows in features.WINDOWS})
+    return drift.feature_drift(tied, [*features.LAG_FEATURES, *features.ROLLING_FEATURES], DRIFT_CUTOFF)
 
 
 def project_promotions(spark: SparkSession, tables: str) -> DataFrame:

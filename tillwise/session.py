@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -40,10 +42,30 @@ def run_together(spark: SparkSession, action: Callable[[Item], Result], items: I
         return {item: future.result() for item, future in running.items()}
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(width or spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's chosen number of shuffle partitions, or else one that suits its cores."""
+    for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", SHUFFLE_PARTITIONS):
+        if chosen := spark.conf.get(setting, None):
+            return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def fallback_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session has chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, str(settings[key]))
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.numeric import as_doubles
-from tillwise.session import run_together
+from tillwise.session import is_local, run_together
 
 Report = dict[str, DataFrame]
 
@@ -65,7 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     with _checkpoint_lock:
         if root := spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir():
             return root
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
         return context.getCheckpointDir()

@@ -19,12 +19,18 @@ from tillwise.functions.numeric import or_zero, total
 from tillwise.operators.delivery import transit_days
 from tillwise.operators.reviews import product_ratings
 from tillwise.operators.sales import daily_sales
+from tillwise.session import SHUFFLE_PARTITIONS, fallback_settings, shuffle_width
 from tillwise.sources import schemas
 from tillwise.sources.catalog import Catalog
 from tillwise.streaming.keyed_table import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with orders and customers, so it stays off the heap and each batch saves only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -60,15 +66,8 @@ class LiveTable:
 def _start(stream: DataFrame, feed: Feed, state_folder: str, sink: Callable[[DataFrame, int], object]) -> StreamingQuery:
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(sink)
-    # State grows with orders and customers, so it goes to RocksDB rather than the heap unless the session chose.
-    conf = stream.sparkSession.conf
-    chosen = conf.get(_STATE_STORE, None)
-    conf.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
+    with fallback_settings(stream.sparkSession, _STATE_SETTINGS | {SHUFFLE_PARTITIONS: shuffle_width(stream.sparkSession)}):
         return writer.start(checkpointLocation=f"{state_folder}/checkpoint")
-    finally:
-        if chosen is None:
-            conf.unset(_STATE_STORE)
 
 
 def _maintain(changes: DataFrame, key: str, feed: Feed, state_folder: str) -> LiveTable:
