@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tillwise.sources import schemas
+from tillwise.sources import schemas, storage
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -58,6 +58,11 @@ def write_catalog(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def latest(spark, folder) -> Path:
+    """The current version of an output folder on the local disk."""
+    return Path(storage.require_version(spark, str(folder)).removeprefix("file:"))
+
+
 def run_sql(sql: str, folder) -> pa.Table:
     with duckdb.connect() as db:
         for name in schemas.TABLES:

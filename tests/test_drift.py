@@ -16,7 +16,8 @@ def distance(first, second) -> int:
     """The largest gap between two empirical distributions, times both sample sizes."""
     first, second = np.sort(first), np.sort(second)
     at = np.concatenate([first, second])
-    return int(np.abs(first.searchsorted(at, "right") * len(second) - second.searchsorted(at, "right") * len(first)).max())
+    gaps = first.searchsorted(at, "right") * len(second) - second.searchsorted(at, "right") * len(first)
+    return int(np.abs(gaps).max())
 
 
 @settings(max_examples=80, deadline=None, database=None)

@@ -37,7 +37,8 @@ def test_merged_windows_and_blockwise_smoothing_match_pandas_on_a_long_series(sp
         for name, statistic in expected.items():
             np.testing.assert_allclose(found[f"roll_{name}_{rows}"], statistic, rtol=1e-9)
     for span in spans:
-        np.testing.assert_allclose(found[f"ewm_{span}"], past.ewm(alpha=2 / (span + 1), adjust=False).mean(), rtol=1e-12)
+        smoothed = past.ewm(alpha=2 / (span + 1), adjust=False).mean()
+        np.testing.assert_allclose(found[f"ewm_{span}"], smoothed, rtol=1e-12)
 
 
 def test_no_feature_sees_its_own_day_a_later_day_or_another_series(spark):

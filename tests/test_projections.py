@@ -94,7 +94,8 @@ def test_future_covariates_equal_a_row_by_row_assembly(spark, awkward, walked_tr
 def test_campaigns_repeat_for_as_many_cycles_as_the_horizon_needs(spark):
     rows = [("old", "2018-12-31", "2019-01-02"), ("leap", "2020-02-29", "2020-03-02")]
     listed = table(spark, schemas.PROMOTIONS, "promo_id start_date end_date", rows)
-    repeats = projections.project_promotions(listed, Horizon(day("2021-01-01"), day("2024-06-30"))).where("is_projected")
+    long_horizon = Horizon(day("2021-01-01"), day("2024-06-30"))
+    repeats = projections.project_promotions(listed, long_horizon).where("is_projected")
     assert rows_of(repeats, "promo_id", "start_date") == [("leap", day("2022-02-28")), ("leap", day("2024-02-29"))]
 
 

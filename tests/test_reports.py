@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, latest, run_sql
 from tillwise import cli
 from tillwise.jobs.reports import REPORTS
 from tillwise.plans import equivalent_sql
@@ -16,7 +16,7 @@ def read(spark, awkward, tmp_path_factory):
     """Run all reports; then read one of their tables from its files."""
     folder = tmp_path_factory.mktemp("reports")
     run_together(spark, lambda name: REPORTS[name](awkward, str(folder / name)), REPORTS)
-    return lambda path: pq.read_table(folder / path).to_pandas()
+    return lambda path: pq.read_table(latest(spark, (folder / path).parent) / (folder / path).name).to_pandas()
 
 
 def test_the_audit_lists_the_columns_and_the_days_it_counts(read):
@@ -84,7 +84,8 @@ def test_the_command_line_writes_a_query_and_leaves_other_files_alone(spark, awk
     (tmp_path / "notes.txt").write_text("keep me")
     cli.main(["query", "region_revenue", "--tables", awkward.root, "--out", str(tmp_path)])
     assert "revenue_rank" in capsys.readouterr().out
-    assert_same_rows(pq.read_table(tmp_path / "region_revenue"), run_sql(equivalent_sql()["region_revenue"], awkward.root))
+    written = pq.read_table(latest(spark, tmp_path) / "region_revenue")
+    assert_same_rows(written, run_sql(equivalent_sql()["region_revenue"], awkward.root))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 

@@ -8,9 +8,9 @@ from tillwise.operators.decomposition import Stl
 from tillwise.session import SHUFFLE_PARTITIONS, fallback_settings, run_together
 
 
-def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+def test_task_code_loads_where_the_package_is_not_installed():
     script = "import pickle, sys; sys.modules['tillwise'] = None; print(pickle.load(sys.stdin.buffer).trend_span)"
-    done = subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(Stl()), cwd=tmp_path, capture_output=True)
+    done = subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(Stl()), capture_output=True)
     assert done.stdout.strip() == b"23", done.stderr
 
 

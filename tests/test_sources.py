@@ -3,15 +3,18 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import arrow_table, assert_same_rows, day, rows_of, table
+from tests.support import arrow_table, assert_same_rows, day, latest, rows_of, table
 from tillwise import Catalog
 from tillwise.operators.quality import column_profile
-from tillwise.sources import schemas, single_shop, storage
+from tillwise.sources import forecast_file, schemas, single_shop, storage
 from tillwise.sources.csv_files import read_csv, write_csv
 from tillwise.sources.staging import CREATED, REBUILT, REUSED, load_catalog
 
 # Made up for the test: texts that are easy to mangle in CSV.
-TRICKY_TEXTS = ["a,b", '"', 'say "hi"', "back\\", '\\"', " edge ", "x\ny", "x\r\ny", "x\r", "#1", "NULL", "Đẹp 😀", "é" * 20_000]
+TRICKY_TEXTS = [
+    *["a,b", '"', 'say "hi"', "back\\", '\\"', "#1", "NULL"],
+    *[" edge ", "x\ny", "x\r\ny", "x\r", "Đẹp 😀", "é" * 20_000],
+]
 GEOGRAPHY_CSV = "zip,city,region_name\n1,Alder,North\n1,Alder,North\n2,,South\n"
 
 
@@ -65,28 +68,31 @@ DAMAGE = {
 @pytest.mark.parametrize("damage", DAMAGE)
 def test_a_damaged_table_is_rebuilt_and_then_reused_without_its_csv(spark, tmp_path, damage):
     name, staged = schemas.GEOGRAPHY, Catalog(spark, str(tmp_path / "staged"))
-    folder = Path(staged.path(name))
     (tmp_path / f"{name}.csv").write_text(GEOGRAPHY_CSV)
     assert load_catalog(str(tmp_path), staged, [name]) == [(name, CREATED, 3)]
-    DAMAGE[damage](folder)
+    DAMAGE[damage](latest(spark, tmp_path / "staged" / name))
     assert load_catalog(str(tmp_path), staged, [name]) == [(name, REBUILT, 3)]
-    files = {file: file.stat().st_mtime_ns for file in folder.iterdir()}
+    files = {file: file.stat().st_mtime_ns for file in (tmp_path / "staged").rglob("*")}
     assert load_catalog(str(tmp_path / "nowhere"), staged, [name]) == [(name, REUSED, 3)]
-    assert {file: file.stat().st_mtime_ns for file in folder.iterdir()} == files
+    assert {file: file.stat().st_mtime_ns for file in (tmp_path / "staged").rglob("*")} == files
 
 
-def test_refresh_takes_in_a_new_delivery(spark, tmp_path):
+def test_refresh_takes_in_a_new_delivery_but_a_bad_one_changes_nothing(spark, tmp_path):
     name, staged = schemas.GEOGRAPHY, Catalog(spark, str(tmp_path / "staged"))
     (tmp_path / f"{name}.csv").write_text(GEOGRAPHY_CSV)
     load_catalog(str(tmp_path), staged, [name])
+    (tmp_path / f"{name}.csv").write_text(GEOGRAPHY_CSV + "three,Birch,North\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        load_catalog(str(tmp_path), staged, [name], refresh=True)
+    assert rows_of(staged.geography, "zip") == [(1,), (2,)]
     (tmp_path / f"{name}.csv").write_text(GEOGRAPHY_CSV + "3,Birch,North\n")
     assert load_catalog(str(tmp_path), staged, [name], refresh=True) == [(name, REBUILT, 4)]
     assert rows_of(staged.geography, "zip") == [(1,), (2,), (3,)]
 
 
 def test_column_profiles_count_code_points_and_cover_empty_tables(spark):
-    areas = table(spark, schemas.GEOGRAPHY, "zip city", [(1, "Đà😀"), (1, "Đà😀"), (2, ""), (3, None)]).drop("region_name")
-    profile = column_profile({"areas": areas, "none": areas.limit(0)})
+    areas = table(spark, schemas.GEOGRAPHY, "zip city", [(1, "Đà😀"), (1, "Đà😀"), (2, ""), (3, None)])
+    profile = column_profile({"areas": areas.select("zip", "city"), "none": areas.select("zip", "city").limit(0)})
     assert rows_of(profile, *profile.columns) == [
         ("areas", "city", "string", 4, 1, 2, 6),
         ("areas", "zip", "bigint", 4, 0, 3, None),
@@ -103,7 +109,8 @@ EXPORT = {
     "payments": "order_id,payment_method,payment_value,installments\n1,card,100.5,3\n1,card,100.5,3",
     "order_items": "order_id,product_id,quantity,unit_price,discount_amount,promo_id,promo_id_2\n1,7,2,50.25,0,,",
     "customers": "customer_id,zip,signup_date,gender,age_group,acquisition_channel\n5,9,2019-01-01,,,",
-    "products": "product_id,product_name,category,segment,size,color,price,cogs\n7,Tee,Basics,Day,M,red,50.25,39.123456",
+    "products": "product_id,product_name,category,segment,size,color,price,cogs\n"
+    "7,Tee,Basics,Day,M,red,50.25,39.123456",
     "geography": "zip,region\n9,East",
     "promotions": ",".join(schemas.TABLES[schemas.PROMOTIONS].columns),
     "shipments": "order_id,ship_date,delivery_date\n1,2020-01-02,",
@@ -130,7 +137,7 @@ def test_a_single_shop_export_becomes_a_catalog(spark, tmp_path):
 def test_the_total_forecast_has_the_layout_of_the_sales_file(spark, tmp_path):
     rows = [(store, day("2023-01-02", -i), 1.5, 1.0) for store in (1, 2) for i in (0, 1)]
     forecast = spark.createDataFrame(rows, "store_id int, forecast_date date, revenue double, cogs double")
-    single_shop.write_total_forecast(forecast, str(tmp_path))
+    forecast_file.write_total_forecast(forecast, str(tmp_path))
     (part,) = (tmp_path / "total_forecast.csv").glob("part-*")
     assert part.read_text() == "Date,Revenue,COGS\n2023-01-01,3.0,2.0\n2023-01-02,3.0,2.0\n"
 

@@ -52,7 +52,8 @@ def test_a_keyed_table_equals_a_dictionary_across_replays_and_snapshots(spark, t
     stored = KeyedTable(spark, str(tmp_path), rows({}).schema, ["key"], snapshot_every=2)
     expected = {}
     assert stored.read().count() == 0
-    for number, changes in [(0, {1: "a", 2: "b"}), (1, {2: None}), (2, {3: "c"}), (2, {3: "c"}), (10, {}), (11, {1: "z"})]:
+    batches = [(0, {1: "a", 2: "b"}), (1, {2: None}), (2, {3: "c"}), (2, {3: "c"}), (10, {}), (11, {1: "z"})]
+    for number, changes in batches:
         assert dict(stored.upsert(rows(changes), number).collect()) == changes
         expected |= changes
         assert rows_of(stored.read(), "key", "value") == sorted(expected.items())
@@ -89,7 +90,8 @@ def test_good_reviews_clear_the_quality_flag(spark, deliver):
 
 
 def test_an_older_carrier_report_never_replaces_a_newer_one(spark, deliver):
-    reports, job = partial(batch, schemas.SHIPMENTS, "order_id loaded_at ship_date delivery_date"), partial(live.delivery_state, spark)
+    reports = partial(batch, schemas.SHIPMENTS, "order_id loaded_at ship_date delivery_date")
+    job = partial(live.delivery_state, spark)
     sent, arrived = day("2020-01-01"), day("2020-01-04")
     deliver(job, reports((1, arrived, sent, arrived), (2, sent, sent, None), (3, sent, sent, arrived)))
     state = deliver(job, reports((1, sent, sent, None), (2, sent, sent, arrived), (3, arrived, None, None)))

@@ -36,7 +36,8 @@ def test_matching_equals_a_pivot_of_strata(awkward, first_store):
     strata = first_store.pivot_table("revenue", ["month", "weekday"], "on_promo").dropna()
     percent = 100 * (strata[True] / strata[False] - 1)
     found = uplift.matched_uplift(days_of(awkward)).where("store_id = 1").first()
-    assert (found.n_strata, found.uplift_pct, found.std_error) == pytest.approx((len(strata), percent.mean(), percent.sem()))
+    assert found.n_strata == len(strata)
+    assert (found.uplift_pct, found.std_error) == pytest.approx((percent.mean(), percent.sem()))
     assert found.uplift_abs == pytest.approx((strata[True] - strata[False]).mean())
 
 
@@ -59,6 +60,7 @@ def test_effects_that_cannot_be_estimated_are_null(spark):
     rows = [(store, date, revenue) for store, days in enumerate(stores.values()) for date, revenue in days]
     days = uplift.promo_days(table(spark, schemas.LEDGER, "store_id sales_date revenue", rows), listed)
     fits = uplift.regression_uplift(days)
-    assert rows_of(fits, *fits.columns) == [(store, len(days), *[None] * 8) for store, days in enumerate(stores.values())]
+    only_counts = [(store, len(days), *[None] * 8) for store, days in enumerate(stores.values())]
+    assert rows_of(fits, *fits.columns) == only_counts
     one_stratum = uplift.matched_uplift(days).where("store_id = 2")
     assert rows_of(one_stratum, "n_strata", "uplift_pct", "std_error", "ci_low") == [(1, 100, None, None)]

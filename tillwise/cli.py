@@ -19,7 +19,7 @@ from tillwise.session import build_session
 from tillwise.sources import schemas, single_shop, staging
 from tillwise.sources.catalog import Catalog
 from tillwise.sources.csv_files import read_csv
-from tillwise.sources.storage import Report, write_report
+from tillwise.sources.storage import Report, new_version, write_report
 from tillwise.streaming import live
 from tillwise.streaming.cohort_merge import CohortStore
 
@@ -45,7 +45,8 @@ def report(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Write the result of one ready-made query."""
-    return write_report(args.out, {args.name: all_queries()[args.name](spark, args.tables)})
+    with new_version(spark, args.out) as folder:
+        return write_report(folder, {args.name: all_queries()[args.name](spark, args.tables)})
 
 
 def _model_settings(args: argparse.Namespace, base: ModelSettings) -> ModelSettings:
@@ -84,10 +85,7 @@ def forecast(spark: SparkSession, args: argparse.Namespace) -> Report:
         tree_weight=args.tree_weight,
         repeat_campaigns=not args.planned_campaigns,
     )
-    written = forecasting.forecast(Catalog(spark, args.tables), args.bundle, args.out, plan)
-    if args.total:
-        single_shop.write_total_forecast(written["forecast"], args.out)
-    return written
+    return forecasting.forecast(Catalog(spark, args.tables), args.bundle, args.out, plan)
 
 
 def explain(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -116,7 +114,7 @@ _PATHS = {
     "raw": "folder of the CSV delivery",
     "tables": "folder of the Parquet catalog",
     "bundle": "folder of the saved model",
-    "out": "folder that receives one subfolder per result",
+    "out": "folder in which each run writes a new version of its results",
     "feed": "folder into which Parquet files arrive",
     "state": "folder of the job's state; reuse it to continue",
     "orders": "Parquet file or folder with the load's orders",
@@ -162,7 +160,6 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--business-plan", action="store_true", help="apply the planned ramp and cost ratios")
     options.add_argument("--planned-campaigns", action="store_true", help="do not repeat past campaigns")
     options.add_argument("--tree-weight", type=float, default=1.0, help="under 1, blend the seasonal model in")
-    options.add_argument("--total", action="store_true", help="also write all stores together as Date,Revenue,COGS")
 
     add(explain, "tables", "bundle", "out").add_argument("--sample", type=int, help="days per store; all by default")
 

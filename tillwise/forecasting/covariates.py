@@ -127,6 +127,8 @@ def future_covariates(
 
     ``history`` carries the same features; its latest rows stand in where a projection has no value.
     """
-    future = projected.attach(horizon.expand(history.select(*series.keys).distinct(), series.date), series)
+    # Spread first: the keys are few bytes, but each becomes a whole horizon of rows.
+    members = spread(history.select(*series.keys).distinct(), *series.keys)
+    future = projected.attach(horizon.expand(members, series.date), series)
     measured = [name for name in (*TRAFFIC_FEATURES, *INVENTORY_FEATURES) if name in future.columns]
     return fill_from_recent(future, history, measured, series)

@@ -64,7 +64,8 @@ def feature_drift(
     is_before = F.col(series.date) < cutoff
     from_cutoff = F.row_number().over(series.in_order) - F.count_if(is_before).over(series.whole)
     near = df.withColumns({"_before": is_before, "_near": from_cutoff.between(1 - rows, rows)}).where("_near")
-    values = near.unpivot([*series.keys, "_before"], list(features), "feature_name", "_value").where("_value is not null")
+    long = near.unpivot([*series.keys, "_before"], list(features), "feature_name", "_value")
+    values = long.where("_value is not null")
 
     test = Window.partitionBy(*series.keys, "feature_name").orderBy("_value")
     everything = test.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

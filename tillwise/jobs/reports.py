@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from tillwise.operators import (
     cohorts,
@@ -22,9 +23,24 @@ from tillwise.operators.reshape import by_dimension
 from tillwise.session import run_together
 from tillwise.sources import schemas
 from tillwise.sources.catalog import Catalog
-from tillwise.sources.storage import Report, materialize, write_report
+from tillwise.sources.storage import Report, materialize, new_version, write_report
 
+REPORTS: dict[str, Callable[[Catalog, str], Report]] = {}
 
+
+def _report(job: Callable[..., Report]) -> Callable[..., Report]:
+    """List a job in ``REPORTS`` and give each of its runs a new version of the report folder."""
+
+    @wraps(job)
+    def run(shop: Catalog, folder: str, **options: object) -> Report:
+        with new_version(shop.spark, folder) as version:
+            return job(shop, version, **options)
+
+    REPORTS[job.__name__] = run
+    return run
+
+
+@_report
 def data_quality(shop: Catalog, folder: str) -> Report:
     """Audit every stored row of the catalog; list each table's columns and the missing ledger days."""
     tables = run_together(shop.spark, shop.stored, schemas.TABLES)
@@ -38,12 +54,14 @@ def data_quality(shop: Catalog, folder: str) -> Report:
     )
 
 
+@_report
 def business_questions(shop: Catalog, folder: str) -> Report:
     """Answer the ten standing questions, with the full ranking behind each answer."""
     report = write_report(folder, {"rankings": overview.question_rankings(shop)})
     return report | write_report(folder, {"answers": overview.question_answers(report["rankings"])})
 
 
+@_report
 def executive_summary(shop: Catalog, folder: str) -> Report:
     """The headline KPIs and the company-wide tables behind them."""
     takings = materialize(sales.profit_and_loss(shop.ledger, "sales_date"), "company-days")
@@ -60,6 +78,7 @@ def executive_summary(shop: Catalog, folder: str) -> Report:
     )
 
 
+@_report
 def lifetime_value(shop: Catalog, folder: str) -> Report:
     """Every customer's all-time value from lines and from payments, with the mean and median of each."""
     values = customers.lifetime_value(
@@ -70,6 +89,7 @@ def lifetime_value(shop: Catalog, folder: str) -> Report:
     return report | write_report(folder, {"summary": customers.ltv_summary(measures, "ltv", ["dimension"])})
 
 
+@_report
 def customer_value(shop: Catalog, folder: str) -> Report:
     """Signups, purchase rhythm, retention and lifetime value by age group and acquisition channel."""
     buyers = materialize(customers.buyer_totals(shop.orders, shop.lines), "buyers")
@@ -85,6 +105,7 @@ def customer_value(shop: Catalog, folder: str) -> Report:
     )
 
 
+@_report
 def promotion_effect(shop: Catalog, folder: str) -> Report:
     """The campaign portfolio, what it gave away, and three estimates of what it earned."""
     return write_report(
@@ -99,7 +120,8 @@ def promotion_effect(shop: Catalog, folder: str) -> Report:
     )
 
 
-def returns_cost(shop: Catalog, folder: str, size_guide_reduction: float = 0.2) -> Report:
+@_report
+def returns_cost(shop: Catalog, folder: str, *, size_guide_reduction: float = 0.2) -> Report:
     """Return rates, refund hotspots and the payback of fixing each reason, a size guide among them."""
     volumes = returns.monthly_volumes(shop.returns, shop.lines, shop.orders, shop.products)
     reasons = materialize(returns.refund_summary(shop.returns), "refunds")
@@ -118,6 +140,7 @@ def returns_cost(shop: Catalog, folder: str, size_guide_reduction: float = 0.2)
     )
 
 
+@_report
 def stockout_loss(shop: Catalog, folder: str) -> Report:
     """Stock health, overstock and the revenue lost to stockouts."""
     report = write_report(
@@ -131,6 +154,7 @@ def stockout_loss(shop: Catalog, folder: str) -> Report:
     return report | write_report(folder, {"totals": inventory.stockout_totals(report["losses"])})
 
 
+@_report
 def traffic_funnel(shop: Catalog, folder: str) -> Report:
     """The funnel from sessions to revenue, by traffic source, order source and device."""
     report = write_report(
@@ -150,12 +174,14 @@ def traffic_funnel(shop: Catalog, folder: str) -> Report:
     return report | write_report(folder, opportunities)
 
 
+@_report
 def delivery_rating(shop: Catalog, folder: str) -> Report:
     """Ratings against days in transit, as a grid of counts and by transit bin."""
     report = write_report(folder, {"grid": delivery.transit_grid(shop.reviews, shop.shipments)})
     return report | write_report(folder, {"bins": delivery.delivery_rating(report["grid"])})
 
 
+@_report
 def review_actions(shop: Catalog, folder: str) -> Report:
     """Review coverage and sentiment, and the poorly rated products worth fixing."""
     report = write_report(
@@ -169,21 +195,3 @@ def review_actions(shop: Catalog, folder: str) -> Report:
     )
     summary = reviews.review_summary(shop.reviews, shop.orders, report["poor_products"])
     return report | write_report(folder, {"summary": summary})
-
-
-REPORTS: dict[str, Callable[[Catalog, str], Report]] = {
-    job.__name__: job
-    for job in (
-        data_quality,
-        business_questions,
-        executive_summary,
-        lifetime_value,
-        customer_value,
-        promotion_effect,
-        returns_cost,
-        stockout_loss,
-        traffic_funnel,
-        delivery_rating,
-        review_actions,
-    )
-}

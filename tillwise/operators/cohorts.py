@@ -86,6 +86,20 @@ def retention_milestones(curve: DataFrame, periods: Sequence[int] = (1, 3, 6, 12
     return curve.agg(*[_in_period(period, "mean_retention") for period in periods])
 
 
+def _recent_cells(cells: DataFrame, cohorts: int, periods: int) -> DataFrame:
+    """The cells of the latest cohorts; ``leads`` marks the best of them in each period of the curve."""
+    recent = cells.withColumns(
+        {"on_curve": _among_first(periods, F.asc("period_no")), "recent": _among_first(cohorts, F.desc("cohort_month"))}
+    ).where("recent")
+    is_best = rank_by(F.desc("retention"), "cohort_month", within=["period_no"]) == 1
+    return recent.withColumn("leads", F.col("on_curve") & is_best)
+
+
+def period_leaders(cells: DataFrame, cohorts: int = RECENT_COHORTS, periods: int = CURVE_PERIODS) -> DataFrame:
+    """The recent cohort with the highest retention in each period. Ties go to the earlier cohort."""
+    return _recent_cells(cells, cohorts, periods).where("leads").select("period_no", "cohort_month", "retention")
+
+
 def cohort_scorecard(
     cells: DataFrame, early: int = 1, late: int = 12, cohorts: int = RECENT_COHORTS, periods: int = CURVE_PERIODS
 ) -> DataFrame:
@@ -93,11 +107,7 @@ def cohort_scorecard(
 
     Quality is ``improving`` if the latest year's mean early retention exceeds the earliest year's.
     """
-    recent = cells.withColumns(
-        {"on_curve": _among_first(periods, F.asc("period_no")), "recent": _among_first(cohorts, F.desc("cohort_month"))}
-    ).where("recent")
-    leads = F.col("on_curve") & (rank_by(F.desc("retention"), "cohort_month", within=["period_no"]) == 1)
-    cards = recent.withColumn("leads", leads).groupBy("cohort_month", "cohort_size").agg(
+    cards = _recent_cells(cells, cohorts, periods).groupBy("cohort_month", "cohort_size").agg(
         _in_period(early, "retention"),
         _in_period(late, "retention"),
         F.count_if("leads").cast("int").alias("n_best_periods"),
@@ -120,6 +130,18 @@ def cohort_scorecard(
     )
 
 
+def dropoff_summary(scorecard: DataFrame) -> DataFrame:
+    """The mean drop-off of a ``cohort_scorecard``, with its steadiest and its steepest cohort, in one row."""
+    return scorecard.where("dropoff is not null").agg(
+        F.count("*").alias("n_cohorts"),
+        F.avg("dropoff").alias("mean_dropoff"),
+        F.min_by("cohort_month", F.struct(denoised("dropoff"), "cohort_month")).alias("steadiest_cohort"),
+        F.min("dropoff").alias("min_dropoff"),
+        F.min_by("cohort_month", F.struct(-denoised("dropoff"), "cohort_month")).alias("steepest_cohort"),
+        F.max("dropoff").alias("max_dropoff"),
+    )
+
+
 def revenue_at_risk(cells: DataFrame, valued_orders: DataFrame, cohorts: int = RECENT_COHORTS) -> DataFrame:
     """Value the customers lost at the churn cliff, showing every factor of the estimate.
 

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numeric import double, money_mean, ratio
+from tillwise.functions.numeric import double, money_mean, ratio, zero_if_tiny
 from tillwise.functions.student import critical_t, two_sided_p
 from tillwise.operators.grouped import apply_per_series
 from tillwise.operators.promotions import with_promo_calendar

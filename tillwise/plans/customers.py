@@ -76,6 +76,16 @@ def cohort_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     return cohorts.cohort_scorecard(cohort_retention(spark, tables))
 
 
+def cohort_period_leaders(spark: SparkSession, tables: str) -> DataFrame:
+    """Which of the latest 36 cohorts retains best in each period."""
+    return cohorts.period_leaders(cohort_retention(spark, tables))
+
+
+def cohort_dropoff_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the latest cohorts fall between their first and twelfth month: mean, least and most."""
+    return cohorts.dropoff_summary(cohort_scorecard(spark, tables))
+
+
 def revenue_at_risk(spark: SparkSession, tables: str) -> DataFrame:
     """The revenue lost at the churn cliff, per cohort and per year."""
     shop = Catalog(spark, tables)

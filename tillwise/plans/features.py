@@ -40,9 +40,8 @@ def smoothed_level_features(spark: SparkSession, tables: str) -> DataFrame:
     """Exponentially smoothed, year-on-year and level features of every store day."""
     smoothed = features.ewm_features(features.level_features(_revenue(spark, tables)))
     compared = features.yoy_features(features.rolling_features(smoothed, windows=features.YOY_WINDOWS))
-    return as_doubles(
-        compared.select(*STORE_REVENUE.columns, *features.EWM_FEATURES, *features.YOY_FEATURES, *features.LEVEL_FEATURES)
-    )
+    names = [*features.EWM_FEATURES, *features.YOY_FEATURES, *features.LEVEL_FEATURES]
+    return as_doubles(compared.select(*STORE_REVENUE.columns, *names))
 
 
 def covariate_features(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,24 +8,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources import schemas
+from tillwise.sources.storage import current_version
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """Lazy access to ``<root>/<table>.parquet``, a file or a folder on any Hadoop file system."""
+    """Lazy access to the tables under ``root``, on any Hadoop file system."""
 
     spark: SparkSession
     root: str
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        """The current staged version in ``<root>/<name>``, or else the file or folder ``<root>/<name>.parquet``."""
+        return current_version(self.spark, f"{self.root}/{name}") or f"{self.root}/{name}.parquet"
 
     def stored(self, name: str) -> DataFrame:
         """Every row and column as stored, undeclared columns included."""
         return self.spark.read.parquet(self.path(name))
 
     def raw(self, name: str) -> DataFrame:
-        """Every row of the declared columns. Needs no look at the files to plan."""
+        """Every row of the declared columns. Planning opens none of the files."""
         return self.spark.read.schema(schemas.TABLES[name].ddl).parquet(self.path(name))
 
     def table(self, name: str) -> DataFrame:

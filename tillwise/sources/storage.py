@@ -1,6 +1,8 @@
-"""Shared storage: scratch tables, report folders and small metadata files.
+"""Shared storage: versioned outputs, scratch tables and small metadata files.
 
-Paths go through Hadoop's file system layer, so they can lie on HDFS or an object store.
+Nothing is overwritten. To replace an output, a job writes the next version beside it, and readers
+take the latest complete one. Paths go through Hadoop's file system layer, so they can lie on HDFS
+or an object store.
 """
 
 from __future__ import annotations
@@ -9,7 +11,8 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +21,14 @@ from tillwise.session import is_local, run_together
 
 Report = dict[str, DataFrame]
 
+_VERSIONS = "v" + "[0-9]" * 6
+_COMPLETE = "_complete"
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _checkpoint_lock = threading.Lock()
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -40,20 +45,42 @@ def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
 
 def write_json(spark: SparkSession, path: str, content: object) -> None:
     files, location = _locate(spark, path)
-    stream = files.create(location, True)
-    try:
+    with closing(files.create(location, False)) as stream:
         stream.write(json.dumps(content, indent=2).encode())
-    finally:
-        stream.close()
 
 
 def read_json(spark: SparkSession, path: str):
     files, location = _locate(spark, path)
-    stream = files.open(location)
-    try:
+    with closing(files.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give the path of the next version of ``folder``, which replaces the current one if the block succeeds.
+
+    A run that stops half-way thus leaves the previous version in force, and no reader sees a mixture.
+    """
+    taken = [int(path.rpartition("/v")[2]) for path in file_sizes(spark, f"{folder}/{_VERSIONS}")]
+    path = f"{folder}/v{max(taken, default=0) + 1:06d}"
+    yield path
+    write_json(spark, f"{path}/{_COMPLETE}", {"application": spark.sparkContext.applicationId})
+
+
+def current_versions(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """The latest complete version of each folder that matches a glob pattern, by the folder's name."""
+    markers = sorted(file_sizes(spark, f"{pattern}/{_VERSIONS}/{_COMPLETE}"))
+    return {marker.split("/")[-3]: marker.rpartition("/")[0] for marker in markers}
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    return next(iter(current_versions(spark, folder).values()), None)
+
+
+def require_version(spark: SparkSession, folder: str) -> str:
+    if path := current_version(spark, folder):
+        return path
+    raise FileNotFoundError(f"{folder} holds no complete version.")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -81,8 +108,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, options: Mapping[str, object] | None = None) -> DataFrame:
-    """Write a Parquet table, replacing an earlier version, and return it as read from storage."""
-    df.write.mode("overwrite").options(**options or {}).parquet(path)
+    """Write a Parquet table to a new path and return it as read from there."""
+    df.write.options(**options or {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -93,6 +120,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 def write_report(folder: str, tables: Mapping[str, DataFrame]) -> Report:
-    """Write each table to ``<folder>/<name>`` and return the written tables by name."""
+    """Write each table to the new path ``<folder>/<name>`` and return the written tables by name."""
     spark = next(iter(tables.values())).sparkSession
     return run_together(spark, lambda name: write_table(as_doubles(tables[name]), f"{folder}/{name}"), tables)

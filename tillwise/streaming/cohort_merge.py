@@ -19,7 +19,6 @@ from tillwise.streaming.keyed_table import KeyedTable
 
 _CUSTOMERS = "customer_id bigint, months array<date>, earlier_months array<date>"
 _CELLS = "cohort_month date, period_no int, n_active bigint, cohort_size bigint, retention double, load_no int"
-_FINISHED = "_finished.json"
 
 
 @dataclass(frozen=True)
@@ -29,14 +28,17 @@ class CohortStore:
     spark: SparkSession
     folder: str
 
+    def _cell_paths(self) -> dict[int, str]:
+        versions = storage.current_versions(self.spark, f"{self.folder}/cells/*")
+        return {int(load_no): path for load_no, path in versions.items()}
+
     def finished_loads(self) -> list[int]:
-        markers = storage.file_sizes(self.spark, f"{self.folder}/cells/*/{_FINISHED}")
-        return sorted(int(marker.split("/")[-2]) for marker in markers)
+        return sorted(self._cell_paths())
 
     def cells(self, loads: list[int] | None = None) -> DataFrame:
         """The cohort cells as they stood after each of the loads, by default after all finished ones."""
-        numbers = self.finished_loads() if loads is None else loads
-        return self.spark.read.schema(_CELLS).parquet(*[f"{self.folder}/cells/{number}" for number in numbers])
+        paths = [path for load_no, path in self._cell_paths().items() if loads is None or load_no in loads]
+        return self.spark.read.schema(_CELLS).parquet(*paths)
 
     def merge(self, load_no: int, orders: DataFrame) -> None:
         """Merge one load of orders. A finished load is skipped, and an unfinished one is done again."""
@@ -71,7 +73,6 @@ class CohortStore:
             changed.selectExpr("stack(2, 1L, months, -1L, earlier_months) as (n_active, months)"), "n_active"
         )
         counts = self.cells(finished[-1:]).select(*moves.columns).unionByName(moves)
-        cells = counts.groupBy("cohort_month", "period_no").agg(F.sum("n_active").alias("n_active")).where("n_active > 0")
-        path = f"{self.folder}/cells/{load_no}"
-        with_retention(cells).withColumn("load_no", F.lit(load_no)).write.mode("overwrite").parquet(path)
-        storage.write_json(self.spark, f"{path}/{_FINISHED}", {"load_no": load_no})
+        cells = counts.groupBy("cohort_month", "period_no").agg(F.sum("n_active").alias("n_active"))
+        with storage.new_version(self.spark, f"{self.folder}/cells/{load_no}") as path:
+            with_retention(cells.where("n_active > 0")).withColumn("load_no", F.lit(load_no)).write.parquet(path)

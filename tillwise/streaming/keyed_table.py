@@ -12,7 +12,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tillwise.operators.reshape import first_rows
 from tillwise.sources import storage
 
-_COMMITTED = "_committed.json"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
@@ -22,7 +21,8 @@ class KeyedTable:
 
     A batch writes only its own rows, to a folder of its own that counts once it is marked complete.
     Repeating a batch therefore changes nothing, and a half-written one is never read. Every
-    ``snapshot_every``-th batch holds the whole table, after which older folders are no longer read.
+    ``snapshot_every``-th batch holds the whole table, after which older folders are no longer read
+    and can be left to the storage's retention rules.
     """
 
     spark: SparkSession
@@ -33,12 +33,13 @@ class KeyedTable:
 
     def _folders(self, before: int | None) -> list[str]:
         """The complete batches from the latest snapshot on, in order."""
-        names = [marker.split("/")[-2] for marker in storage.file_sizes(self.spark, f"{self.path}/*/{_COMMITTED}")]
-        needed = []
-        for number, kind in sorted((int(number), kind) for number, kind in (name.split("-") for name in names)):
-            if before is None or number < before:
-                needed = [*(needed if kind == _CHANGES else []), f"{self.path}/{number}-{kind}"]
-        return needed
+        batches = []
+        for name, path in storage.current_versions(self.spark, f"{self.path}/*").items():
+            number, kind = name.split("-")
+            if before is None or int(number) < before:
+                batches.append((int(number), kind, path))
+        start = max((number for number, kind, _ in batches if kind == _SNAPSHOT), default=0)
+        return [path for number, _, path in sorted(batches) if number >= start]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = StructType([*self.schema, StructField("_batch", LongType())])
@@ -57,7 +58,6 @@ class KeyedTable:
         earlier, kind = self._folders(batch), _CHANGES
         if len(earlier) >= self.snapshot_every:
             written, kind = self._latest(self._scan(earlier).unionByName(written)), _SNAPSHOT
-        folder = f"{self.path}/{batch}-{kind}"
-        written.write.mode("overwrite").parquet(folder)
-        storage.write_json(self.spark, f"{folder}/{_COMMITTED}", {"batch": batch})
+        with storage.new_version(self.spark, f"{self.path}/{batch}-{kind}") as folder:
+            written.write.parquet(folder)
         return self._scan([folder]).where(F.col("_batch") == batch).drop("_batch")

@@ -24,6 +24,8 @@ from tillwise.sources import schemas
 from tillwise.sources.catalog import Catalog
 from tillwise.streaming.keyed_table import KeyedTable
 
+BatchSink = Callable[[DataFrame, int], object]
+
 # State grows with orders and customers, so it stays off the heap and each batch saves only its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,10 +65,11 @@ class LiveTable:
         return self.table.read()
 
 
-def _start(stream: DataFrame, feed: Feed, state_folder: str, sink: Callable[[DataFrame, int], object]) -> StreamingQuery:
+def _start(stream: DataFrame, feed: Feed, state_folder: str, sink: BatchSink) -> StreamingQuery:
+    spark = stream.sparkSession
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(sink)
-    with fallback_settings(stream.sparkSession, _STATE_SETTINGS | {SHUFFLE_PARTITIONS: shuffle_width(stream.sparkSession)}):
+    with fallback_settings(spark, _STATE_SETTINGS | {SHUFFLE_PARTITIONS: shuffle_width(spark)}):
         return writer.start(checkpointLocation=f"{state_folder}/checkpoint")
 
 
@@ -76,6 +79,13 @@ def _maintain(changes: DataFrame, key: str, feed: Feed, state_folder: str) -> Li
     return LiveTable(_start(changes, feed, state_folder, table.upsert), table)
 
 
+def _orders_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Only the orders that a batch refers to. The id range lets the scan skip most of the table's files."""
+    first, last = lines.agg(F.min("order_id"), F.max("order_id")).first()
+    in_range = orders.where(F.col("order_id").between(first, last))
+    return in_range.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+
+
 def daily_revenue(shop: Catalog, lines: Feed, state_folder: str) -> LiveTable:
     """Lines, revenue, cost and discount per order date, from a feed of order lines.
 
@@ -86,7 +96,7 @@ def daily_revenue(shop: Catalog, lines: Feed, state_folder: str) -> LiveTable:
     table = KeyedTable(shop.spark, f"{state_folder}/table", StructType.fromDDL(totals), ["order_date"])
 
     def add(batch: DataFrame, number: int) -> None:
-        added = daily_sales(batch, shop.orders, shop.products)
+        added = daily_sales(batch, _orders_of(batch, shop.orders), shop.products)
         earlier = table.read(before=number).select("order_date", F.struct("*").alias("earlier"))
         sums = {name: F.col(name) + or_zero(f"earlier.{name}") for name in added.columns if name != "order_date"}
         table.upsert(added.join(earlier, "order_date", "left").withColumns(sums), number)
