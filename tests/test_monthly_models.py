@@ -75,6 +75,12 @@ def test_decomposition_equals_the_pointwise_procedure(values, robust_passes):
     np.testing.assert_allclose(found, pointwise_stl(values["wandering"], robust_passes), atol=1e-10)
 
 
+@pytest.mark.parametrize("n", [24, 25, 35, 36, 47, 120])
+def test_a_line_plus_a_pattern_leaves_no_residual_at_any_length(n):
+    trend, seasonal = Stl().split(pure(n))
+    np.testing.assert_allclose(trend + seasonal, pure(n), atol=1e-12)
+
+
 def test_decomposition_recovers_planted_parts(months):
     parts = by_category(decomposition.with_decomposition_summary(decomposition.decompose(months, RATE), RATE))
     summary = ["annual_change", "peak_month", "trough_month", "amplitude"]

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import arrow_table, assert_same_rows, day, latest, rows_of, table
+from tests.support import arrow_table, assert_same_rows, day, latest, rows_of, session_settings, table
 from tillwise import Catalog
 from tillwise.operators.quality import column_profile
 from tillwise.sources import forecast_file, schemas, single_shop, storage
@@ -43,6 +43,16 @@ def test_columns_are_matched_by_name_and_undeclared_ones_pass_through(spark, tmp
     assert sorted(map(tuple, rows.collect())) == [(1, None, "007"), (2, 0.5, None)]
 
 
+@pytest.mark.parametrize(("city", "is_split"), [('Old "Mill", East', True), ("Two\nLines", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, city, is_split):
+    quoted = city.replace('"', '""')
+    (tmp_path / "t.csv").write_text("zip,city\n" + "".join(f'{i},"{quoted}"\n' for i in range(500)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = read_csv(spark, str(tmp_path / "t.csv"), {"zip": "bigint", "city": "string"})
+        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        assert rows_of(rows, "zip", "city") == [(i, city) for i in range(500)]
+
+
 def test_a_bad_delivery_fails_loudly(spark, tmp_path):
     # Made up for the test: a deliberately malformed id.
     (tmp_path / "t.csv").write_text("id\n1\none\n")

@@ -34,7 +34,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> Report:
     if args.single_shop:
         outcomes = single_shop.import_export(args.raw, staged, args.refresh)
     else:
-        outcomes = staging.load_catalog(args.raw, staged, args.only, args.refresh, not args.no_line_breaks)
+        outcomes = staging.load_catalog(args.raw, staged, args.only, args.refresh)
     return {"staged": spark.createDataFrame(outcomes)}
 
 
@@ -137,7 +137,6 @@ def _parser() -> argparse.ArgumentParser:
     options = add(load, "raw", "tables")
     options.add_argument("--only", nargs="+", choices=schemas.TABLES, default=schemas.TABLES, metavar="TABLE")
     options.add_argument("--refresh", action="store_true", help="stage even the tables that are readable")
-    options.add_argument("--no-line-breaks", action="store_true", help="no field holds one, so files can be split")
     options.add_argument("--single-shop", action="store_true", help="the delivery is a single web shop's export")
 
     add(report, "tables", "out").add_argument("name", choices=REPORTS)

@@ -94,8 +94,8 @@ def reason_category_shares(returns: DataFrame, products: DataFrame) -> DataFrame
     """The full cross-table of reasons by category for standard sizes; each reason sums to 100 percent."""
     seen = _product_reasons(returns, categorised(products.where(_is_standard_size())))
     cells = seen.groupBy("return_reason", "category").agg(F.sum("n_returns").alias("n_returns"))
-    # A reason's row of the table is read out along the table's column headings.
-    headings = cells.agg(F.collect_set(F.when(F.col("n_returns") > 0, F.col("category"))).alias("categories"))
+    # Each reason's row of the table is read out along the table's column headings.
+    headings = cells.where("n_returns > 0").agg(F.collect_set("category").alias("categories"))
     rows = cells.groupBy("return_reason").agg(
         F.map_from_entries(F.collect_list(F.struct("category", "n_returns"))).alias("cells"),
         F.sum("n_returns").alias("reason_total"),
