@@ -145,11 +145,11 @@ def test_a_single_shop_export_becomes_a_catalog(spark, tmp_path):
 
 
 def test_the_total_forecast_has_the_layout_of_the_sales_file(spark, tmp_path):
-    rows = [(store, day("2023-01-02", -i), 1.5, 1.0) for store in (1, 2) for i in (0, 1)]
+    rows = [(store, day("2023-01-02", -i), 1.5e7, 1.0) for store in (1, 2) for i in (0, 1)]
     forecast = spark.createDataFrame(rows, "store_id int, forecast_date date, revenue double, cogs double")
     forecast_file.write_total_forecast(forecast, str(tmp_path))
     (part,) = (tmp_path / "total_forecast.csv").glob("part-*")
-    assert part.read_text() == "Date,Revenue,COGS\n2023-01-01,3.0,2.0\n2023-01-02,3.0,2.0\n"
+    assert part.read_text() == "Date,Revenue,COGS\n2023-01-01,30000000.0000,2.0000\n2023-01-02,30000000.0000,2.0000\n"
 
 
 def test_scratch_tables_go_to_the_checkpoint_folder(spark):

@@ -125,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail analytics and forecasting on Spark.")
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
     parser.add_argument("--show", type=int, default=10, metavar="ROWS", help="rows to print of each result")
+    parser.add_argument("--log-level", help="Spark's log level, such as ERROR")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *paths: str) -> argparse.ArgumentParser:
@@ -174,7 +175,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    results = args.command(SparkSession.getActiveSession() or build_session(args.master), args)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    if args.log_level:
+        spark.sparkContext.setLogLevel(args.log_level)
+    results = args.command(spark, args)
     if args.show:
         for name, result in results.items():
             print(name)

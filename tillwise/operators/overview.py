@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numeric import ColumnOrName, column, denoised, double, fraction, ratio, total
+from tillwise.functions.numeric import ColumnOrName, denoised, double, fraction, look_up, ratio, total
 from tillwise.functions.windows import rank_by
 from tillwise.operators import customers, returns, sales
 from tillwise.operators.joins import stack, with_scalars
@@ -68,9 +68,9 @@ def kpi_summary(shop: Catalog, takings: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(df: DataFrame, figure: ColumnOrName, answer: str | None = None) -> DataFrame:
-    label = column(answer) if answer else F.lit(None).cast("string")
-    return df.select(label.alias("answer"), double(figure).alias("figure"))
+def _candidates(question: int | Column, df: DataFrame, figure: ColumnOrName, answer: str | None = None) -> DataFrame:
+    label = F.col(answer) if answer else F.lit(None).cast("string")
+    return df.select(F.lit(question).alias("question"), label.alias("answer"), double(figure).alias("figure"))
 
 
 def question_rankings(shop: Catalog, focus_category: str = "Streetwear") -> DataFrame:
@@ -83,22 +83,22 @@ def question_rankings(shop: Catalog, focus_category: str = "Streetwear") -> Data
     ages = customers.repeat_rates(buyers, by=["age_group"]).where("dimension = 'age_group'")
     payments = sales.payment_mix(shop.orders)
     sizes = returns.return_rates(shop.returns, shop.lines, shop.products).where("dimension = 'size'")
-    candidates = {
-        1: _candidates(gaps, "p50"),
-        2: _candidates(segments, "margin", "segment"),
-        3: _candidates(reasons, "n_returns", "return_reason"),
-        4: _candidates(sources.agg(F.avg("bounce_rate").alias("bounce")), "bounce", "traffic_source"),
-        5: _candidates(shop.lines, 100 * fraction(F.col("promo_id").isNotNull())),
-        6: _candidates(ages, "mean_orders", "label"),
-        7: _candidates(sales.region_revenue(shop.orders, shop.lines, shop.geography), "revenue", "region_name"),
-        8: _candidates(payments.where("dimension = 'cancelled_method'"), "n_orders", "label"),
-        9: _candidates(sizes, "return_rate", "label"),
-        10: _candidates(payments.where("dimension = 'installments'"), "mean_payment", "label"),
-    }
-    numbered = stack(df.select(F.lit(number).alias("question"), "*") for number, df in candidates.items())
+    payment_question = look_up("dimension", {"cancelled_method": 8, "installments": 10})
+    payment_figure = F.expr("if(dimension = 'installments', mean_payment, n_orders)")
+    candidates = [
+        _candidates(1, gaps, "p50"),
+        _candidates(2, segments, "margin", "segment"),
+        _candidates(3, reasons, "n_returns", "return_reason"),
+        _candidates(4, sources.agg(F.avg("bounce_rate").alias("bounce")), "bounce", "traffic_source"),
+        _candidates(5, shop.lines, 100 * fraction(F.col("promo_id").isNotNull())),
+        _candidates(6, ages, "mean_orders", "label"),
+        _candidates(7, sales.region_revenue(shop.orders, shop.lines, shop.geography), "revenue", "region_name"),
+        _candidates(9, sizes, "return_rate", "label"),
+        _candidates(payment_question, payments, payment_figure, "label"),
+    ]
     merit = denoised(F.when(F.col("question").isin(*_LOWEST_WINS), -F.col("figure")).otherwise(F.col("figure")))
     rank = rank_by(merit.desc(), "answer", within=["question"])
-    return numbered.where("figure is not null").withColumn("answer_rank", rank)
+    return stack(candidates).where("figure is not null").withColumn("answer_rank", rank)
 
 
 def question_answers(rankings: DataFrame) -> DataFrame:

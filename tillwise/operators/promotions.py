@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import date_range
-from tillwise.functions.numeric import bin_label, double, money_mean, or_zero, ratio, total
+from tillwise.functions.numeric import bin_label, double, money_mean, or_zero, ratio, total, zero_if_tiny
 from tillwise.functions.windows import across, rank_by
 from tillwise.operators.describe import frequencies, histogram
 from tillwise.operators.joins import enrich
@@ -114,7 +114,8 @@ def discount_band_economics(
     )
     is_best = rank_by(F.desc("net_revenue"), "band_top") == 1
     net_per_line = double("mean_revenue") - ratio("total_discount", "n_lines")
-    shift_gain = across(F.sum("n_lines")) * net_per_line - double(across(F.sum("net_revenue")))
+    net_now = double(across(F.sum("net_revenue")))
+    shift_gain = zero_if_tiny(across(F.sum("n_lines")) * net_per_line - net_now, 1e-14 * F.abs(net_now))
     return economics.withColumns(
         {
             "is_best": is_best,

@@ -11,10 +11,12 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.functions.numeric import as_doubles
 from tillwise.session import is_local, run_together
@@ -113,6 +115,13 @@ def write_table(df: DataFrame, path: str, options: Mapping[str, object] | None =
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_tables(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The rows of any number of Parquet tables with the same schema."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute a result once for several readers. It survives the loss of any executor."""
     # Scratch tables hold mostly distinct numbers, for which building dictionaries is wasted work.

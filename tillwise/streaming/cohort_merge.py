@@ -38,7 +38,7 @@ class CohortStore:
     def cells(self, loads: list[int] | None = None) -> DataFrame:
         """The cohort cells as they stood after each of the loads, by default after all finished ones."""
         paths = [path for load_no, path in self._cell_paths().items() if loads is None or load_no in loads]
-        return self.spark.read.schema(_CELLS).parquet(*paths)
+        return storage.read_tables(self.spark, StructType.fromDDL(_CELLS), paths)
 
     def merge(self, load_no: int, orders: DataFrame) -> None:
         """Merge one load of orders. A finished load is skipped, and an unfinished one is done again."""

@@ -43,7 +43,7 @@ class KeyedTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = StructType([*self.schema, StructField("_batch", LongType())])
-        return self.spark.read.schema(stored).parquet(*folders)
+        return storage.read_tables(self.spark, stored, folders)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return first_rows(versions, 1, F.desc("_batch"), within=self.keys)
