@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -24,6 +23,7 @@ from tillwise.sources.catalog import Catalog
 TRAFFIC_VOLUME_FEATURES = ("session_lag_1", "visitors_lag_1")
 TRAFFIC_FEATURES = (*TRAFFIC_VOLUME_FEATURES, "bounce_rate_7d")
 COVARIATE_FEATURES = (*TRAFFIC_FEATURES, *PROMO_FEATURES, *INVENTORY_FEATURES)
+RECENT_ROWS = 30
 
 
 def with_traffic_features(df: DataFrame, daily: DataFrame, series: SeriesSpec = STORE_REVENUE) -> DataFrame:
@@ -108,27 +108,22 @@ def feature_matrix(days: DataFrame, covariates: Covariates, series: SeriesSpec =
     )
 
 
-def fill_from_recent(
-    future: DataFrame, history: DataFrame, columns: Sequence[str], series: SeriesSpec = STORE_REVENUE, rows: int = 30
-) -> DataFrame:
-    """Fill nulls in the named columns with their means over the series' last ``rows`` history rows."""
-    if not columns:
-        return future
-    recent = latest_rows(history.select(*series.keys, series.date, *columns), series, rows)
-    means = recent.groupBy(*series.keys).agg(F.struct(*[F.avg(name).alias(name) for name in columns]).alias("_recent"))
-    filled = {name: F.coalesce(name, f"_recent.{name}") for name in columns}
-    return future.join(means, list(series.keys), "left").withColumns(filled).drop("_recent")
-
-
 def future_covariates(
-    history: DataFrame, projected: Covariates, horizon: Horizon, series: SeriesSpec = STORE_REVENUE
+    history: DataFrame,
+    projected: Covariates,
+    horizon: Horizon,
+    series: SeriesSpec = STORE_REVENUE,
+    recent_rows: int = RECENT_ROWS,
 ) -> DataFrame:
     """The covariate features of every series in ``history`` on every horizon day.
 
-    ``history`` carries the same features; its latest rows stand in where a projection has no value.
+    ``history`` carries the same features. Where a projection has no value, the feature takes its
+    mean over the series' last ``recent_rows`` history rows.
     """
-    # Spread first: the keys are few bytes, but each becomes a whole horizon of rows.
-    members = spread(history.select(*series.keys).distinct(), *series.keys)
-    future = projected.attach(horizon.expand(members, series.date), series)
-    measured = [name for name in (*TRAFFIC_FEATURES, *INVENTORY_FEATURES) if name in future.columns]
-    return fill_from_recent(future, history, measured, series)
+    measured = [name for name in (*TRAFFIC_FEATURES, *INVENTORY_FEATURES) if name in history.columns]
+    recent = latest_rows(history.select(*series.keys, series.date, *measured), series, recent_rows)
+    members = recent.groupBy(*series.keys).agg(F.array(*[F.avg(name) for name in measured]).alias("_recent"))
+    # Spread first: a series is a few bytes here, but becomes a whole horizon of rows.
+    future = projected.attach(horizon.expand(spread(members, *series.keys), series.date), series)
+    filled = {name: F.coalesce(name, F.col("_recent")[i]) for i, name in enumerate(measured) if name in future.columns}
+    return future.withColumns(filled).drop("_recent")

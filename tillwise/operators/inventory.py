@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_start
 from tillwise.functions.numeric import denoised, double, holds, ratio, total
 from tillwise.functions.windows import at_least_typical, rank_by, share, trailing_mean
+from tillwise.operators.joins import stack
 from tillwise.operators.regression import covariance, pearson
+from tillwise.operators.reshape import by_dimension
 
 INVENTORY_FEATURES = ("avg_fill_rate", "avg_stockout_flag", "avg_overstock_flag", "total_units_sold")
 DAYS_PER_SNAPSHOT = 30
@@ -40,9 +42,12 @@ def inventory_health(inventory: DataFrame, fill_target: float = 0.95) -> DataFra
     for source in means.values():
         sums |= {f"sum_{source}": F.sum(source), f"n_{source}": F.count(source)}
     months = inventory.groupBy(month_start("snapshot_date")).agg(*[value.alias(name) for name, value in sums.items()])
-    overall = months.agg(*[total(name).alias(name) for name in sums])
-    health = months.unionByName(overall, allowMissingColumns=True).select(
-        F.coalesce(F.date_format("month_start", "yyyy-MM"), F.lit("all")).alias("month_label"),
+    # A row without a month counts only towards "all", which thus exists even without snapshots.
+    padded = stack([months, inventory.sparkSession.range(1, numPartitions=1).select()])
+    labels = {"month": F.date_format("month_start", "yyyy-MM"), "all": F.lit("all")}
+    periods = by_dimension(padded, labels, "month_label").groupBy("month_label")
+    health = periods.agg(*[total(name).alias(name) for name in sums]).select(
+        "month_label",
         "n_snapshots",
         *[ratio(f"sum_{source}", f"n_{source}").alias(name) for name, source in means.items()],
         "total_units_sold",

@@ -13,6 +13,7 @@ from tillwise.forecasting.horizon import PLANNING_HORIZON
 from tillwise.functions.numeric import as_doubles, leading_bits
 from tillwise.operators.inventory import INVENTORY_FEATURES, inventory_monthly
 from tillwise.operators.joins import with_scalars
+from tillwise.operators.reshape import latest_rows
 from tillwise.operators.traffic import daily_traffic
 from tillwise.series import STORE_REVENUE
 from tillwise.session import spread
@@ -107,6 +108,7 @@ def future_covariates(spark: SparkSession, tables: str) -> DataFrame:
     """The traffic, promotion and inventory features of every store on every day of the planning horizon."""
     shop = Catalog(spark, tables)
     known = Covariates.from_catalog(shop)
-    history = known.attach(PLANNING_HORIZON.history(shop.revenue_series, "sales_date"))
+    days = PLANNING_HORIZON.history(shop.revenue_series, "sales_date")
+    history = known.attach(latest_rows(days, STORE_REVENUE, covariates.RECENT_ROWS))
     future = covariates.future_covariates(history, known.projected(PLANNING_HORIZON), PLANNING_HORIZON)
     return future.withColumnRenamed("sales_date", "forecast_date")

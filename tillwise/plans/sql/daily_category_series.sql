@@ -8,7 +8,8 @@ sold AS (
 ),
 calendar AS (
     SELECT category,
-           unnest((SELECT generate_series(min(order_date), max(order_date), INTERVAL 1 DAY) FROM orders))::DATE AS sales_date
+           unnest((SELECT generate_series(min(order_date), max(order_date), INTERVAL 1 DAY) FROM orders))::DATE
+               AS sales_date
     FROM (SELECT DISTINCT category FROM sold)
 )
 SELECT category, sales_date, coalesce(n_lines, 0) AS n_lines, coalesce(revenue, 0)::DOUBLE AS revenue,

@@ -1,6 +1,7 @@
 WITH present AS (SELECT DISTINCT store_id, sales_date FROM shop_daily_ledger),
 spans AS (
-    SELECT store_id, min(sales_date) AS first_date, max(sales_date) AS last_date, count(*) AS n_days FROM present GROUP BY ALL
+    SELECT store_id, min(sales_date) AS first_date, max(sales_date) AS last_date, count(*) AS n_days FROM present
+    GROUP BY ALL
 ),
 calendar AS (SELECT *, unnest(generate_series(first_date, last_date, INTERVAL 1 DAY))::DATE AS sales_date FROM spans),
 missing AS (

@@ -8,6 +8,8 @@ spanned AS (
            quantile_cont(gap, [0.5, 0.75, 0.9]) OVER () AS q
     FROM gaps
 ),
-binned AS (SELECT *, CASE WHEN hi = lo THEN 0 ELSE least(50 * (shown - lo) // (hi - lo), 49) END::INT AS bin_no FROM spanned)
+binned AS (
+    SELECT *, CASE WHEN hi = lo THEN 0 ELSE least(50 * (shown - lo) // (hi - lo), 49) END::INT AS bin_no FROM spanned
+)
 SELECT bin_no, lo + bin_no * (hi - lo) / 50 AS bin_start, count(*) AS n_gaps, q[1] AS p50, q[2] AS p75, q[3] AS p90
 FROM binned GROUP BY ALL

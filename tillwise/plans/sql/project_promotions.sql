@@ -7,7 +7,8 @@ WITH campaigns AS (
 ),
 covered AS (
     SELECT * FROM campaigns
-    JOIN (SELECT DATE '2023-01-01' + range::INT AS horizon_day FROM range(548)) ON horizon_day BETWEEN start_date AND end_date
+    JOIN (SELECT DATE '2023-01-01' + range::INT AS horizon_day FROM range(548)) ON horizon_day BETWEEN start_date
+        AND end_date
 )
 SELECT *, (SELECT count(DISTINCT horizon_day) / 548 FROM covered WHERE discount_value IS NOT NULL) AS coverage
 FROM (SELECT * EXCLUDE (horizon_day), count(*)::INT AS n_horizon_days FROM covered GROUP BY ALL)

@@ -1,6 +1,7 @@
 WITH series AS (SELECT DISTINCT * FROM shop_daily_ledger WHERE revenue IS NOT NULL),
 days AS (
-    SELECT *, (SELECT count(discount_value) FROM shop_promotions WHERE sales_date BETWEEN start_date AND end_date) AS active
+    SELECT *, (SELECT count(discount_value) FROM shop_promotions WHERE sales_date BETWEEN start_date AND end_date)
+        AS active
     FROM series
 ),
 buckets AS (

@@ -9,6 +9,7 @@ buckets AS (
     SELECT 'discount', len([edge FOR edge IN [0, 50000, 200000, 500000] IF discount > edge])::INT, rating
     FROM rated WHERE discount > -1
 )
-SELECT dimension, bucket, count(*) AS n_reviews, avg(rating) AS mean_rating, quantile_cont(rating, 0.5) AS median_rating,
+SELECT dimension, bucket, count(*) AS n_reviews, avg(rating) AS mean_rating,
+       quantile_cont(rating, 0.5) AS median_rating,
        mean_rating - max(mean_rating) FILTER (bucket = 0) OVER (PARTITION BY dimension) AS rating_diff
 FROM buckets GROUP BY dimension, bucket

@@ -10,7 +10,8 @@ yields AS (
 ),
 poor AS (
     SELECT *,
-           (SELECT coalesce(avg(order_yield) FILTER (stars > 3 AND stars <= 4), median(order_yield)) FROM yields) AS benchmark
+           (SELECT coalesce(avg(order_yield) FILTER (stars > 3 AND stars <= 4), median(order_yield)) FROM yields)
+               AS benchmark
     FROM yields LEFT JOIN products USING (product_id) WHERE stars < 3
 )
 SELECT row_number() OVER (ORDER BY sum(revenue) DESC, category NULLS LAST)::INT AS revenue_rank, category, benchmark,

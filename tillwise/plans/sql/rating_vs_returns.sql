@@ -24,6 +24,7 @@ tested AS (
     FROM fit
 )
 SELECT CASE WHEN stars <= 2 THEN 1 WHEN stars <= 3 THEN 2 WHEN stars <= 4 THEN 3 ELSE 4 END AS bin_no,
-       count(*) AS n_products, avg(rate) AS mean_return_rate, max(avg(rate)) OVER () - min(avg(rate)) OVER () AS rate_gap,
+       count(*) AS n_products, avg(rate) AS mean_return_rate,
+       max(avg(rate)) OVER () - min(avg(rate)) OVER () AS rate_gap,
        r, slope, intercept, p_value
 FROM used, tested WHERE stars > 0 AND stars <= 5.01 GROUP BY bin_no, r, slope, intercept, p_value

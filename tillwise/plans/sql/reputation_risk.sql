@@ -12,6 +12,7 @@ smoothed AS (
 )
 SELECT * EXCLUDE (place), round(risk, 9) > 15 AS alert,
        row_number() OVER (PARTITION BY category ORDER BY round(risk, 9) DESC, month_start) <= 5 AS is_top_5,
-       CASE WHEN count(mean_rating) OVER whole > 1 THEN 12 * regr_slope(mean_rating, place) OVER whole END AS rating_trend,
+       CASE WHEN count(mean_rating) OVER whole > 1 THEN 12 * regr_slope(mean_rating, place) OVER whole END
+           AS rating_trend,
        CASE WHEN count(*) OVER whole > 1 THEN 12 * regr_slope(pct_negative, place) OVER whole END AS negative_trend
 FROM smoothed WINDOW whole AS (PARTITION BY category)

@@ -17,5 +17,6 @@ curve AS (SELECT *, abs(mean_retention - lag(mean_retention) OVER (ORDER BY peri
 SELECT period_no, n_cohorts, mean_retention, std_retention,
        CASE WHEN std_retention IS NOT NULL THEN greatest(mean_retention - std_retention, 0) END AS band_low,
        mean_retention + std_retention AS band_high, abs_change,
-       abs_change IS NOT NULL AND row_number() OVER (ORDER BY round(abs_change, 12) DESC NULLS LAST, period_no) = 1 AS is_cliff
+       abs_change IS NOT NULL AND row_number() OVER (ORDER BY round(abs_change, 12) DESC NULLS LAST, period_no) = 1
+           AS is_cliff
 FROM curve

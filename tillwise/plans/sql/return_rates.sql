@@ -1,5 +1,7 @@
 WITH products AS (SELECT DISTINCT * FROM shop_products),
-movements AS (SELECT product_id, true AS sold FROM shop_order_lines UNION ALL SELECT product_id, false FROM shop_returns),
+movements AS (
+    SELECT product_id, true AS sold FROM shop_order_lines UNION ALL SELECT product_id, false FROM shop_returns
+),
 labelled AS (
     SELECT product_id, 'category' AS dimension, category AS label FROM products WHERE category IS NOT NULL
     UNION ALL SELECT product_id, 'size', size_label FROM products WHERE size_label IN ('S', 'M', 'L', 'XL')

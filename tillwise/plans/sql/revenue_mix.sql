@@ -4,7 +4,8 @@ labelled AS (
     UNION ALL SELECT *, 'segment', segment FROM products
 ),
 listed AS (
-    SELECT dimension, label, count(*) AS n_products, avg((price - cogs)::DOUBLE / nullif(price, 0)::DOUBLE) AS catalog_margin
+    SELECT dimension, label, count(*) AS n_products,
+           avg((price - cogs)::DOUBLE / nullif(price, 0)::DOUBLE) AS catalog_margin
     FROM labelled WHERE label IS NOT NULL GROUP BY ALL
 ),
 sold AS (

@@ -27,7 +27,9 @@ tested AS (
            CASE WHEN r IS NULL THEN NULL WHEN tail < 1e-9 THEN 0 ELSE tail END AS p_value
     FROM fit
 ),
-binned AS (SELECT *, list_min([edge FOR edge IN [3, 7, 14, 30, 90, 365] IF waited <= edge]) AS max_days FROM observations)
+binned AS (
+    SELECT *, list_min([edge FOR edge IN [3, 7, 14, 30, 90, 365] IF waited <= edge]) AS max_days FROM observations
+)
 SELECT max_days, count(*) AS n_observations, avg(rating) AS mean_rating, avg(since_delivery) AS mean_days_from_delivery,
        timing.*, r, p_value
 FROM binned, timing, tested GROUP BY ALL

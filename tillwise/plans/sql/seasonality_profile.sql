@@ -4,7 +4,8 @@ buckets AS (
     UNION ALL SELECT *, 'weekday', (isodow(sales_date) - 1)::INT FROM series
 ),
 profile AS (
-    SELECT store_id, dimension, bucket, count(*) AS n_days, sum(revenue * 10000)::DOUBLE / count(*) / 10000 AS mean_revenue,
+    SELECT store_id, dimension, bucket, count(*) AS n_days,
+           sum(revenue * 10000)::DOUBLE / count(*) / 10000 AS mean_revenue,
            coalesce(sum(cogs), 0)::DOUBLE / nullif(sum(revenue), 0)::DOUBLE AS cost_ratio
     FROM buckets GROUP BY ALL
 )

@@ -4,5 +4,6 @@ labelled AS (
     UNION ALL SELECT 'acquisition_channel', coalesce(acquisition_channel, 'Unknown') FROM customers
     UNION ALL SELECT 'gender', coalesce(gender, 'Unknown') FROM customers
 )
-SELECT dimension, label, count(*) AS n_customers, count(*) / sum(count(*)) OVER (PARTITION BY dimension) AS customer_share
+SELECT dimension, label, count(*) AS n_customers,
+       count(*) / sum(count(*)) OVER (PARTITION BY dimension) AS customer_share
 FROM labelled GROUP BY dimension, label

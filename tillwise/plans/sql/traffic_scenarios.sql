@@ -15,6 +15,7 @@ scenarios AS (
     FROM pairs GROUP BY store_id HAVING count(*) >= 3 AND min(x) < max(x)
 )
 SELECT store_id, change_pct, usual_sessions * (1 + change_pct / 100) AS new_sessions,
-       intercept + slope * new_sessions AS predicted_revenue, slope * (new_sessions - usual_sessions) + 0 AS delta_revenue,
-       (10000000 - intercept) / nullif(slope, 0) AS sessions_needed
+       intercept + slope * new_sessions AS predicted_revenue,
+       slope * (new_sessions - usual_sessions) + 0 AS delta_revenue,
+       CASE WHEN abs(slope) > 1e-12 THEN (10000000 - intercept) / slope END AS sessions_needed
 FROM scenarios

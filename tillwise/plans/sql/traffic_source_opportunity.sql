@@ -14,7 +14,8 @@ scored AS (
     FROM sources WINDOW store AS (PARTITION BY store_id)
 )
 SELECT store_id,
-       first(traffic_source ORDER BY visitor_rate DESC, traffic_source) FILTER (visitor_rate IS NOT NULL) AS best_source,
+       first(traffic_source ORDER BY visitor_rate DESC, traffic_source) FILTER (visitor_rate IS NOT NULL)
+           AS best_source,
        first(traffic_source ORDER BY visitor_rate, traffic_source) FILTER (visitor_rate IS NOT NULL) AS worst_source,
        first(0.15::DOUBLE * sessions ORDER BY visitor_rate DESC, traffic_source) FILTER (visitor_rate IS NOT NULL)
            AS extra_sessions,
