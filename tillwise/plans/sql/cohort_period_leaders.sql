@@ -9,6 +9,8 @@ cells AS (
            count(DISTINCT customer_id) AS n_active, cohort_size, count(DISTINCT customer_id) / cohort_size AS retention
     FROM activity JOIN sizes USING (cohort_month) GROUP BY cohort_month, period_no, cohort_size
 ),
-recent AS (SELECT * FROM cells WHERE cohort_month IN (SELECT cohort_month FROM sizes ORDER BY cohort_month DESC LIMIT 36))
+recent AS (
+    SELECT * FROM cells WHERE cohort_month IN (SELECT cohort_month FROM sizes ORDER BY cohort_month DESC LIMIT 36)
+)
 SELECT period_no, first(cohort_month ORDER BY retention DESC, cohort_month) AS cohort_month, max(retention) AS retention
 FROM recent WHERE period_no IN (SELECT DISTINCT period_no FROM cells ORDER BY period_no LIMIT 25) GROUP BY period_no

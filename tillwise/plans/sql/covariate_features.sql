@@ -2,7 +2,8 @@ WITH days AS (SELECT DISTINCT store_id, sales_date FROM shop_daily_ledger),
 visits AS (
     SELECT store_id, traffic_date AS sales_date, lag(coalesce(sum(sessions), 0)::DOUBLE) OVER recent AS session_lag_1,
            lag(coalesce(sum(unique_visitors), 0)::DOUBLE) OVER recent AS visitors_lag_1,
-           CASE WHEN count(avg(bounce_rate)) OVER recent = 7 THEN avg(avg(bounce_rate)) OVER recent END AS bounce_rate_7d
+           CASE WHEN count(avg(bounce_rate)) OVER recent = 7 THEN avg(avg(bounce_rate)) OVER recent END
+               AS bounce_rate_7d
     FROM shop_web_traffic GROUP BY store_id, traffic_date
     WINDOW recent AS (PARTITION BY store_id ORDER BY traffic_date ROWS 6 PRECEDING)
 ),

@@ -1,6 +1,7 @@
 WITH filled AS (
     SELECT 'shop_orders' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM shop_orders
-    UNION ALL BY NAME SELECT 'shop_order_lines' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM shop_order_lines
+    UNION ALL BY NAME SELECT 'shop_order_lines' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
+              FROM shop_order_lines
     UNION ALL BY NAME SELECT 'shop_customers' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM shop_customers
     UNION ALL BY NAME SELECT 'shop_products' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM shop_products
     UNION ALL BY NAME SELECT 'shop_geography' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM shop_geography
@@ -9,11 +10,14 @@ WITH filled AS (
     UNION ALL BY NAME SELECT 'shop_returns' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM shop_returns
     UNION ALL BY NAME SELECT 'shop_reviews' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM shop_reviews
     UNION ALL BY NAME SELECT 'shop_inventory' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM shop_inventory
-    UNION ALL BY NAME SELECT 'shop_daily_ledger' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM shop_daily_ledger
-    UNION ALL BY NAME SELECT 'shop_web_traffic' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM shop_web_traffic
+    UNION ALL BY NAME SELECT 'shop_daily_ledger' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
+              FROM shop_daily_ledger
+    UNION ALL BY NAME SELECT 'shop_web_traffic' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
+              FROM shop_web_traffic
 ),
 per_column AS (UNPIVOT filled ON COLUMNS(* EXCLUDE (table_name, n_rows)) INTO NAME subject VALUE n_filled)
-SELECT 'nulls' AS check_name, table_name, subject, n_rows - n_filled AS n, (20000 * n + n_rows) // (2 * n_rows) / 100 AS pct
+SELECT 'nulls' AS check_name, table_name, subject, n_rows - n_filled AS n,
+       (20000 * n + n_rows) // (2 * n_rows) / 100 AS pct
 FROM per_column WHERE n_filled < n_rows
 UNION ALL SELECT 'rows', table_name, '*', n_rows, NULL FROM filled
 UNION ALL SELECT 'orphans', 'shop_orders', 'customer_id', count(*), NULL

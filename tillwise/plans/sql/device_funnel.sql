@@ -12,5 +12,6 @@ allotted AS (
            order_share * (SELECT coalesce(sum(unique_visitors), 0) FROM shop_web_traffic) AS est_visitors
     FROM devices
 )
-SELECT *, n_orders / nullif(est_visitors, 0) AS conversion_rate, revenue / nullif(est_sessions, 0) AS revenue_per_session
+SELECT *, n_orders / nullif(est_visitors, 0) AS conversion_rate,
+       revenue / nullif(est_sessions, 0) AS revenue_per_session
 FROM allotted

@@ -4,6 +4,7 @@ months AS (
            coalesce(sum(revenue), 0) AS earned, coalesce(sum(cogs), 0) AS spent
     FROM ledger GROUP BY ALL
 )
-SELECT store_id, month_start, earned::DOUBLE AS revenue, spent::DOUBLE AS cogs, (earned - spent)::DOUBLE AS gross_profit,
+SELECT store_id, month_start, earned::DOUBLE AS revenue, spent::DOUBLE AS cogs,
+       (earned - spent)::DOUBLE AS gross_profit,
        gross_profit / nullif(revenue, 0) AS margin, avg(margin) OVER (PARTITION BY store_id) AS mean_margin
 FROM months

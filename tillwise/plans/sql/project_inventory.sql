@@ -5,7 +5,8 @@ WITH stock AS (
     FROM shop_inventory GROUP BY month_start
 ),
 absent AS (
-    SELECT (DATE '2023-01-01' + to_months(range::INT))::DATE AS month_start FROM range(19) EXCEPT SELECT month_start FROM stock
+    SELECT (DATE '2023-01-01' + to_months(range::INT))::DATE AS month_start FROM range(19) EXCEPT SELECT month_start
+    FROM stock
 )
 SELECT month_start, false AS is_projected, * EXCLUDE (month_start) FROM stock
 UNION ALL

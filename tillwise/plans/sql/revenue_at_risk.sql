@@ -14,7 +14,9 @@ points AS (
     FROM cells GROUP BY period_no ORDER BY period_no LIMIT 25
 ),
 curve AS (SELECT *, abs(mean_retention - lag(mean_retention) OVER (ORDER BY period_no)) AS abs_change FROM points),
-recent AS (SELECT * FROM cells WHERE cohort_month IN (SELECT cohort_month FROM sizes ORDER BY cohort_month DESC LIMIT 36)),
+recent AS (
+    SELECT * FROM cells WHERE cohort_month IN (SELECT cohort_month FROM sizes ORDER BY cohort_month DESC LIMIT 36)
+),
 order_values AS (
     SELECT order_id, coalesce(sum(quantity * unit_price), 0) AS order_value FROM shop_order_lines GROUP BY order_id
 ),

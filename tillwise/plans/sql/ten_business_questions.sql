@@ -9,7 +9,9 @@ counted AS (
     SELECT customer_id, acquisition_channel, age_group, count(DISTINCT order_id) AS n_orders
     FROM shop_customers LEFT JOIN shop_orders USING (customer_id) GROUP BY ALL
 ),
-movements AS (SELECT product_id, true AS sold FROM shop_order_lines UNION ALL SELECT product_id, false FROM shop_returns),
+movements AS (
+    SELECT product_id, true AS sold FROM shop_order_lines UNION ALL SELECT product_id, false FROM shop_returns
+),
 candidates AS (
     SELECT 1 AS question, NULL::VARCHAR AS answer, quantile_cont(gap, 0.5) AS figure FROM gaps
     UNION ALL SELECT 2, segment, avg((price - cogs)::DOUBLE / nullif(price, 0)::DOUBLE) FROM products GROUP BY segment
@@ -22,7 +24,8 @@ candidates AS (
               FROM shop_order_lines JOIN orders USING (order_id) JOIN geography USING (zip) GROUP BY region_name
     UNION ALL SELECT 8, payment_method, count(*) FROM orders WHERE order_status = 'cancelled' GROUP BY payment_method
     UNION ALL SELECT 9, size_label, count(*) FILTER (NOT sold) / nullif(count(*) FILTER (sold), 0)
-              FROM movements JOIN products USING (product_id) WHERE size_label IN ('S', 'M', 'L', 'XL') GROUP BY size_label
+              FROM movements JOIN products USING (product_id) WHERE size_label IN ('S', 'M', 'L', 'XL')
+              GROUP BY size_label
     UNION ALL SELECT 10, installments::VARCHAR, avg(payment_value) FROM orders GROUP BY installments
 ),
 winners AS (

@@ -1,6 +1,7 @@
 WITH ledger AS (SELECT DISTINCT * FROM shop_daily_ledger),
 years AS (
-    SELECT store_id, year(sales_date)::INT AS sales_year, coalesce(sum(revenue), 0) AS earned, coalesce(sum(cogs), 0) AS spent
+    SELECT store_id, year(sales_date)::INT AS sales_year, coalesce(sum(revenue), 0) AS earned,
+           coalesce(sum(cogs), 0) AS spent
     FROM ledger GROUP BY ALL
 )
 SELECT store_id, sales_year, earned::DOUBLE AS revenue, spent::DOUBLE AS cogs, (earned - spent)::DOUBLE AS gross_profit,
