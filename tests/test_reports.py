@@ -44,6 +44,13 @@ def test_lifetime_value_is_summarised_over_all_customers(read):
         assert summary.loc[measure, ["mean_ltv", "median_ltv"]].tolist() == pytest.approx(expected)
 
 
+def test_the_retention_matrix_holds_every_cell(read):
+    cells = read("customer_value/retention_cells")
+    matrix = read("customer_value/retention_matrix").filter(regex="^month_")
+    assert matrix.count().sum() == len(cells)
+    assert matrix.sum().sum() == pytest.approx(cells["retention"].sum())
+
+
 def test_campaigns_are_counted_and_binned_per_type(read, awkward):
     campaigns = awkward.promotions.toPandas()
     counts = read("promotion_effect/campaign_counts").query("dimension == 'promo_type'").set_index("label")["n"]

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import arrow_table, assert_same_rows, day, latest, rows_of, session_settings, table
+from tests.support import arrow_table, assert_same_rows, day, rows_of, session_settings, table
 from tillwise import Catalog
 from tillwise.operators.quality import column_profile
 from tillwise.sources import forecast_file, schemas, single_shop, storage
@@ -72,15 +72,24 @@ DAMAGE = {
     "emptied": lambda folder: data_file(folder).write_bytes(b""),
     "second file broken": lambda folder: (folder / "part-99999.parquet").write_bytes(b"PAR1 and no more"),
     "write interrupted": lambda folder: (folder / "_temporary").mkdir(),
+    "rows doubled": lambda folder: (folder / "part-99999.parquet").write_bytes(data_file(folder).read_bytes()),
 }
 
 
-@pytest.mark.parametrize("damage", DAMAGE)
-def test_a_damaged_table_is_rebuilt_and_then_reused_without_its_csv(spark, tmp_path, damage):
+@pytest.mark.parametrize(
+    ("staged_here", "damage"),
+    [
+        *[(True, damage) for damage in ("cut short", "emptied", "second file broken", "rows doubled")],
+        *[(False, damage) for damage in ("cut short", "emptied", "write interrupted")],
+    ],
+)
+def test_a_damaged_table_is_rebuilt_and_then_reused_without_its_csv(spark, tmp_path, staged_here, damage):
     name, staged = schemas.GEOGRAPHY, Catalog(spark, str(tmp_path / "staged"))
     (tmp_path / f"{name}.csv").write_text(GEOGRAPHY_CSV)
-    assert load_catalog(str(tmp_path), staged, [name]) == [(name, CREATED, 3)]
-    DAMAGE[damage](latest(spark, tmp_path / "staged" / name))
+    if not staged_here:
+        table(spark, name, "zip", [(1,), (1,), (2,)]).repartition(3).write.parquet(staged.path(name))
+    assert load_catalog(str(tmp_path), staged, [name]) == [(name, CREATED if staged_here else REUSED, 3)]
+    DAMAGE[damage](Path(staged.path(name).removeprefix("file:")))
     assert load_catalog(str(tmp_path), staged, [name]) == [(name, REBUILT, 3)]
     files = {file: file.stat().st_mtime_ns for file in (tmp_path / "staged").rglob("*")}
     assert load_catalog(str(tmp_path / "nowhere"), staged, [name]) == [(name, REUSED, 3)]

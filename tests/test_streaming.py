@@ -108,6 +108,8 @@ def test_a_late_first_order_moves_its_customer_even_if_the_load_is_interrupted(s
         crash_at_marker(patch, "/cells/2/", after_writing=False)
         store.merge(2, late)
     assert store.finished_loads() == [1]
+    with pytest.raises(ValueError, match="Load 2 was interrupted"):
+        store.merge(3, late)
 
     store.merge(2, late)
     store.merge(2, late)

@@ -93,16 +93,17 @@ def lifetime_value(shop: Catalog, folder: str) -> Report:
 def customer_value(shop: Catalog, folder: str) -> Report:
     """Signups, purchase rhythm, retention and lifetime value by age group and acquisition channel."""
     buyers = materialize(customers.buyer_totals(shop.orders, shop.lines), "buyers")
-    return write_report(
+    report = write_report(
         folder,
         {
             "channels": customers.channel_value(shop.customers, buyers),
             "age_groups": customers.ltv_by_segment(customers.lifetime_value(shop.customers, buyers)),
             "signups": customers.signup_mix(shop.customers),
             "order_gap_quantiles": customers.gap_quantiles(customers.order_gaps(shop.orders)),
-            "retention_matrix": cohorts.retention_matrix(cohorts.cohort_retention(shop.raw(schemas.ORDERS))),
+            "retention_cells": cohorts.cohort_retention(shop.raw(schemas.ORDERS)),
         },
     )
+    return report | write_report(folder, {"retention_matrix": cohorts.retention_matrix(report["retention_cells"])})
 
 
 @_report

@@ -45,10 +45,11 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     return with_retention(cells.agg(F.count("*").alias("n_active")))
 
 
-def retention_matrix(cells: DataFrame, periods: int = CURVE_PERIODS) -> DataFrame:
-    """The cells in wide form: a row per cohort and columns ``month_0``, ``month_1``, ..."""
+def retention_matrix(cells: DataFrame) -> DataFrame:
+    """The cells in wide form: a row per cohort and columns ``month_0``, ``month_1``, ... up to the last period."""
+    last_period = cells.agg(F.max("period_no")).first()[0] or 0
     named = cells.withColumn("period", F.format_string("month_%d", "period_no"))
-    columns = [f"month_{period}" for period in range(periods)]
+    columns = [f"month_{period}" for period in range(last_period + 1)]
     return named.groupBy("cohort_month", "cohort_size").pivot("period", columns).agg(F.max("retention"))
 
 

@@ -70,13 +70,14 @@ def daily_sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
 
 def daily_category_series(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Gap-free daily lines, revenue and cost per category, over the whole span of the orders."""
+    order_dates = orders.where("order_id is not null").select("order_id", F.col("order_date").alias("sales_date"))
     dated = enrich(
         lines.select("order_id", "product_id", "quantity", "unit_price"),
         product_id=categorised(products, "cogs"),
-        order_id=orders.select("order_id", F.col("order_date").alias("sales_date")),
+        order_id=order_dates,
     )
     selling_days = dated.groupBy("category", "sales_date").agg(*line_totals())
-    span = orders.agg(F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    span = order_dates.agg(F.min("sales_date").alias("_first"), F.max("sales_date").alias("_last"))
     return fill_calendar(
         with_scalars(selling_days, span), CATEGORY_REVENUE, ["n_lines", "revenue", "cogs"], span=("_first", "_last")
     )

@@ -45,7 +45,10 @@ class CohortStore:
         self._merge_months(load_no, active_months(orders))
 
     def merge_yearly_loads(self, orders: DataFrame) -> None:
-        """Treat each calendar year of ``loaded_at`` as a load, and merge those after the last finished one."""
+        """Treat each calendar year of ``loaded_at`` as a load, and merge those after the last finished one.
+
+        A merged year is closed: rows that are added to it afterwards are not picked up.
+        """
         loads = orders.withColumn("load_no", F.year("loaded_at"))
         pending = loads.where(F.col("load_no") > max(self.finished_loads(), default=-1))
         months = active_months(pending, "load_no")
@@ -63,6 +66,8 @@ class CohortStore:
             raise ValueError(f"Load {load_no} comes after load {finished[-1]}; give it a higher number.")
 
         customers = KeyedTable(self.spark, f"{self.folder}/customers", StructType.fromDDL(_CUSTOMERS), ["customer_id"])
+        if (begun := customers.last_batch()) not in (None, load_no, *finished):
+            raise ValueError(f"Load {begun} was interrupted; merge it again before load {load_no}.")
         known = customers.read(before=load_no).selectExpr("customer_id", "months as known")
         merged = arrived.join(known, "customer_id", "left").selectExpr(
             "customer_id", "coalesce(array_union(known, months), months) as months", "known as earlier_months"

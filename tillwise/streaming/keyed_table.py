@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,12 @@ from tillwise.sources import storage
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
+class _Batch(NamedTuple):
+    number: int
+    is_snapshot: bool
+    path: str
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, written in numbered batches.
@@ -31,15 +38,18 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 16
 
+    def _batches(self) -> list[_Batch]:
+        named = storage.current_versions(self.spark, f"{self.path}/*").items()
+        return sorted(_Batch(int(name.partition("-")[0]), name.endswith(_SNAPSHOT), path) for name, path in named)
+
+    def last_batch(self) -> int | None:
+        return max((batch.number for batch in self._batches()), default=None)
+
     def _folders(self, before: int | None) -> list[str]:
         """The complete batches from the latest snapshot on, in order."""
-        batches = []
-        for name, path in storage.current_versions(self.spark, f"{self.path}/*").items():
-            number, kind = name.split("-")
-            if before is None or int(number) < before:
-                batches.append((int(number), kind, path))
-        start = max((number for number, kind, _ in batches if kind == _SNAPSHOT), default=0)
-        return [path for number, _, path in sorted(batches) if number >= start]
+        batches = [batch for batch in self._batches() if before is None or batch.number < before]
+        start = max((batch.number for batch in batches if batch.is_snapshot), default=0)
+        return [batch.path for batch in batches if batch.number >= start]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = StructType([*self.schema, StructField("_batch", LongType())])
