@@ -18,6 +18,8 @@ def test_fallback_settings_respect_the_session_and_leave_no_trace(spark):
     unchosen = "spark.sql.files.maxRecordsPerFile"
     chosen = spark.conf.get(SHUFFLE_PARTITIONS)
     with fallback_settings(spark, {unchosen: 5, SHUFFLE_PARTITIONS: 999}):
+        with fallback_settings(spark, {unchosen: 5}):
+            pass
         assert (spark.conf.get(unchosen), spark.conf.get(SHUFFLE_PARTITIONS)) == ("5", chosen)
     assert spark.conf.get(unchosen, None) is None
 

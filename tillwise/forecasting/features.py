@@ -189,4 +189,6 @@ def level_features(df: DataFrame, series: SeriesSpec = STORE_REVENUE) -> DataFra
 
 def history_features(df: DataFrame, series: SeriesSpec = STORE_REVENUE) -> DataFrame:
     """All ``HISTORY_FEATURES``. Smoothing sorts by block, so it goes first, while rows are narrow."""
-    return log_features(lag_features(yoy_features(rolling_features(ewm_features(df, series), series), series), series))
+    for add in (ewm_features, rolling_features, lag_features, yoy_features):
+        df = add(df, series)
+    return log_features(df)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.forecasting.features import LAGS
@@ -15,7 +15,9 @@ N_FOLDS = 5
 
 def with_positions(df: DataFrame, series: SeriesSpec = STORE_REVENUE) -> DataFrame:
     """Add ``row_no``, counting from 1 by date, and the series' length ``n_rows``."""
-    return df.withColumns({"row_no": F.row_number().over(series.in_order), "n_rows": F.count("*").over(series.whole)})
+    in_order = series.in_order
+    all_rows = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.withColumns({"row_no": F.row_number().over(in_order), "n_rows": F.count("*").over(all_rows)})
 
 
 def position_after(warm_up: int = WARM_UP_ROWS) -> Column:

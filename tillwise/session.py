@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The JVM only interprets methods over 8,000 bytes, which is four times slower for a 66-feature projection.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 DEFAULT_SETTINGS = {
+    **WIDE_ROWS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +30,9 @@ DEFAULT_SETTINGS = {
 MAX_CONCURRENT_ACTIONS = 8
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_settings_lock = threading.Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Leave ``master`` unset under spark-submit."""
@@ -57,15 +65,30 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the session has chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
+    """Apply settings while any thread is inside such a block, except those the session has chosen itself."""
+    with _settings_lock:
+        applied = [key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
             spark.conf.set(key, str(settings[key]))
+            _holders[spark, key] += 1
+    try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in applied:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost ones are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.numeric import as_doubles
-from tillwise.session import is_local, run_together
+from tillwise.session import WIDE_ROWS, fallback_settings, is_local, run_together
 
 Report = dict[str, DataFrame]
 
@@ -111,7 +111,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def write_table(df: DataFrame, path: str, options: Mapping[str, object] | None = None) -> DataFrame:
     """Write a Parquet table to a new path and return it as read from there."""
-    df.write.options(**options or {}).parquet(path)
+    with fallback_settings(df.sparkSession, WIDE_ROWS):
+        df.write.options(**options or {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
