@@ -6,6 +6,7 @@ import pytest
 from tests.support import arrow_table, assert_same_rows, day, rows_of, session_settings, table
 from tillwise import Catalog
 from tillwise.operators.quality import column_profile
+from tillwise.session import run_together
 from tillwise.sources import forecast_file, schemas, single_shop, storage
 from tillwise.sources.csv_files import read_csv, write_csv
 from tillwise.sources.staging import CREATED, REBUILT, REUSED, load_catalog
@@ -172,3 +173,17 @@ def test_a_cluster_must_name_its_shared_folder():
     assert storage.checkpoint_root(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/data/warehouse"})
+    assert storage.checkpoint_root(session) == "file:/data/warehouse/scratch"
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = storage.scratch_folder(spark, "outside")
+    with storage.scratch_scope(spark):
+        inside = list(run_together(spark, lambda label: storage.scratch_folder(spark, label), "ab").values())
+        assert all(storage.exists(spark, folder) for folder in inside)
+    assert [storage.exists(spark, folder) for folder in (outside, *inside)] == [True, False, False]

@@ -8,11 +8,10 @@ or an object store.
 from __future__ import annotations
 
 import json
-import tempfile
-import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ Report = dict[str, DataFrame]
 _VERSIONS = "v" + "[0-9]" * 6
 _COMPLETE = "_complete"
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_checkpoint_lock = threading.Lock()
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -88,27 +87,41 @@ def require_version(spark: SparkSession, folder: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a local session, whose tasks all see the same disk, falls back to a temporary folder.
+    Only a local session, whose tasks all see the same disk, falls back to a folder in its warehouse.
     """
-    context = spark.sparkContext
-    with _checkpoint_lock:
-        if root := spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir():
-            return root
-        if not is_local(spark):
-            raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
-        return context.getCheckpointDir()
+    if root := spark.conf.get(_CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return root
+    if not is_local(spark):
+        raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder on shared storage that lasts until the application ends."""
+    """Make a new folder on shared storage. It lasts as long as its ``scratch_scope``, or else the application."""
     path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
     files, location = _locate(spark, path)
     files.mkdirs(location)
     files.deleteOnExit(location)
+    if (made := _scope_folders.get()) is not None:
+        made.append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Results must be written elsewhere by then."""
+    made: list[str] = []
+    token = _scope_folders.set(made)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for path in made:
+            files, location = _locate(spark, path)
+            files.cancelDeleteOnExit(location)
+            files.delete(location, True)
+
+
 def write_table(df: DataFrame, path: str, options: Mapping[str, object] | None = None) -> DataFrame:
     """Write a Parquet table to a new path and return it as read from there."""
     with fallback_settings(df.sparkSession, WIDE_ROWS):
