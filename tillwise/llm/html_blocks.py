@@ -31,6 +31,8 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The end of a name such as "layout-with-sidebar" or "tag-ads" says what is near the element, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A decimal reference too long for any character, which Python would refuse to convert.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -103,7 +105,7 @@ class _Reader(HTMLParser):
         element.in_article = around.in_article or tag in ("article", "main")
         if tag in _BLOCKS:
             labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-            element.names = frozenset(part.lower() for part in _NAME_PART.findall(labels))
+            element.names = frozenset(part.lower() for part in _NAME_PART.findall(_QUALIFIER.sub("", labels)))
             step = (around.block.path, tag, *_NAME_PART.findall(values.get("class", "")))
             element.path = self.paths.setdefault(step, TagPath(around.block.path, tag))
             self.elements.append(element)
@@ -141,7 +143,7 @@ class _Reader(HTMLParser):
 
 
 def _mark_furniture(elements: list[_Element]) -> None:
-    """Names such as ``has-sidebar``, and forms, also wrap whole pages: those around the headline do not count."""
+    """Names such as ``sidebar-page``, and forms, also wrap whole pages: those around the headline do not count."""
     for element in reversed(elements[1:]):
         element.holds_headline |= element.tag in ("h1", "main", "body")
         element.holder.holds_headline |= element.holds_headline

@@ -2,7 +2,7 @@
 
 The blocks of an article share a few tag paths, and those paths hold long, punctuated text. Text length and
 punctuation are aggregated per path, smoothed over the tree of paths, and fused into one score; paths that
-come close to the page's best are content. A page is judged by itself, so nothing is shuffled.
+come close to the page's best are content. A page is scored by itself, so nothing is shuffled.
 """
 
 from __future__ import annotations
