@@ -1,6 +1,6 @@
 """Preparation of text corpora for training language models.
 
-A corpus is a DataFrame with a ``doc_id`` and a ``text``. Operators that judge each text by itself add
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Operators that read each text by itself add
 their columns to it without a shuffle, so a filter on those columns needs no join. ``queries`` applies
 each operator to a folder of tables. Nothing else in Tillwise depends on this package.
 """

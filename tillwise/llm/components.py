@@ -11,9 +11,9 @@ from tillwise.sources.storage import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """From links (``a``, ``b``), give (``node``, ``component``) for every node but the smallest of each component.
 
-    A component is named by its smallest node. Each round hooks every node to its smallest neighbour,
+    A component is named by its smallest node. Each pass hooks every node to its smallest neighbour,
     halves the paths so formed and moves the other links up to the parents (Liu and Tarjan, 2019), until
-    only stars remain. Links never multiply. Every round is written to shared storage, which cuts the
+    only stars remain. Links never multiply. Every pass is written to shared storage, which cuts the
     lineage and lets adaptive execution split the joins on a hub.
     """
     while True:

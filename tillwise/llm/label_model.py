@@ -47,7 +47,7 @@ class LabelModel:
 
 
 def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, guesses: np.ndarray, max_rounds: int = 100
+    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, guesses: np.ndarray, max_iterations: int = 100
 ) -> LabelModel:
     """Fit to patterns of 0/1 ``votes`` that occur ``counts`` times.
 
@@ -58,7 +58,7 @@ def fit_label_model(
 
     def fit_with(max_links: int) -> tuple[float, LabelModel]:
         beliefs = np.where(np.isnan(known), guesses, known)
-        for _ in range(max_rounds):
+        for _ in range(max_iterations):
             model = _maximise(votes, np.stack([counts * (1 - beliefs), counts * beliefs]), max_links)
             before, beliefs = beliefs, np.where(np.isnan(known), model.posterior(votes), known)
             if np.abs(beliefs - before).max(initial=0) < 1e-4:

@@ -82,8 +82,8 @@ def fit_toxicity_model(
         label_model = _weigh_voters(docs, known, panel)
 
         sample = sample_examples(docs, docs.select("doc_id").join(known, "doc_id", "left"), settings.max_examples)
-        judged = annotate(sample, lambda texts: [label_model.posterior(panel.unpack(panel.vote(texts)))], "p double")
-        taught = materialize(judged.select("text", F.coalesce("label", "p").alias("label")), "posteriors")
+        voted = annotate(sample, lambda texts: [label_model.posterior(panel.unpack(panel.vote(texts)))], "p double")
+        taught = materialize(voted.select("text", F.coalesce("label", "p").alias("label")), "posteriors")
         vocabulary = np.union1d(panel.terms, _telling_terms(taught, settings))
         terms = HashTable(vocabulary, np.arange(len(vocabulary)))
         weights, intercept = _fit_regression(taught, terms, len(vocabulary), settings.weight_variance)
