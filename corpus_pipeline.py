@@ -23,7 +23,7 @@ from tillwise.sources.storage import scratch_folder, scratch_scope, write_table
 
 
 def _surviving(docs: DataFrame, sift: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows whose texts pass. They travel packed, so the columns that a judge adds cannot replace theirs."""
+    """The rows whose texts pass. They travel packed, so an operator's columns cannot replace theirs."""
     return sift(docs.select(F.struct("*").alias("row"), "text")).select("row.*")
 
 
