@@ -166,6 +166,7 @@ def awkward_tables(seed: int, n_orders: int = 240) -> dict[str, list[dict]]:
         schemas.INVENTORY: rows(n_orders, snapshot),
         schemas.LEDGER: rows(len(ledger), ledger.__getitem__),
         schemas.TRAFFIC: rows(5 * n_orders, visit),
+        schemas.DEVICE_TRAFFIC: rows(n_orders, lambda i: visit(i) | {"device_type": pick("phone", "desk", "watch")}),
     }
 
 

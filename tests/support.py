@@ -40,20 +40,20 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
         parse = _PARSERS.get(kind, lambda value: value)
         return [None if row.get(column) is None else parse(row[column]) for row in rows]
 
-    columns = schemas.TABLES[name].columns
+    columns = schemas.DECLARED[name].columns
     return pa.table({column: pa.array(values(column, kind), _ARROW_TYPES[kind]) for column, kind in columns.items()})
 
 
 def table(spark, name: str, columns: str, rows):
     """A DataFrame in a declared schema, from tuples that fill the named columns."""
     records = [dict(zip(columns.split(), row, strict=True)) for row in rows]
-    return spark.createDataFrame(arrow_table(name, records), schemas.TABLES[name].ddl)
+    return spark.createDataFrame(arrow_table(name, records), schemas.DECLARED[name].ddl)
 
 
 def write_catalog(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all tables as Parquet files; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in schemas.TABLES:
+    for name in schemas.DECLARED:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -65,7 +65,7 @@ def latest(spark, folder) -> Path:
 
 def run_sql(sql: str, folder) -> pa.Table:
     with duckdb.connect() as db:
-        for name in schemas.TABLES:
+        for name in schemas.DECLARED:
             path = Path(folder) / f"{name}.parquet"
             db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return db.sql(sql).to_arrow_table()

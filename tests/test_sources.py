@@ -44,14 +44,27 @@ def test_columns_are_matched_by_name_and_undeclared_ones_pass_through(spark, tmp
     assert sorted(map(tuple, rows.collect())) == [(1, None, "007"), (2, 0.5, None)]
 
 
-@pytest.mark.parametrize(("city", "is_split"), [('Old "Mill", East', True), ("Two\nLines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, city, is_split):
-    quoted = city.replace('"', '""')
-    (tmp_path / "t.csv").write_text("zip,city\n" + "".join(f'{i},"{quoted}"\n' for i in range(500)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("cities", [['Old "Mill", East'], [*TRICKY_TEXTS[:-1], "\n", '"\n"', "line\n\n" * 900]])
+def test_a_large_file_is_read_unchanged_by_several_tasks(spark, tmp_path, cities, line_end):
+    expected = list(enumerate((cities * 300)[:300]))
+    records = ["zip,city", *(f'''{i},"{city.replace('"', '""')}"''' for i, city in expected), "300,"]
+    (tmp_path / "t.csv").write_text(line_end.join(records) + 2 * line_end, "utf-8", newline="")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         rows = read_csv(spark, str(tmp_path / "t.csv"), {"zip": "bigint", "city": "string"})
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
-        assert rows_of(rows, "zip", "city") == [(i, city) for i in range(500)]
+        found = rows.selectExpr("*", "spark_partition_id() as task").collect()
+    assert len({row.task for row in found}) > 1
+    assert sorted(row[:2] for row in found) == [*expected, (300, None)]
+
+
+# Made up for the test: deliberately malformed parts.
+@pytest.mark.parametrize("second_part", ['city,zip\n1,"a\nb"\n', 'zip,city\none,"a\nb"\n'])
+def test_a_large_delivery_with_line_breaks_is_checked_like_any_other(spark, tmp_path, second_part):
+    (tmp_path / "1.csv").write_text("zip,city\n" + '1,"a\nb"\n' * 200)
+    (tmp_path / "2.csv").write_text(second_part)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        with pytest.raises(Exception, match="headers differ|MALFORMED_RECORD"):
+            read_csv(spark, str(tmp_path), {"zip": "bigint", "city": "string"}).collect()
 
 
 def test_a_bad_delivery_fails_loudly(spark, tmp_path):
@@ -72,6 +85,7 @@ DAMAGE = {
     "cut short": lambda folder: data_file(folder).write_bytes(data_file(folder).read_bytes()[:100]),
     "emptied": lambda folder: data_file(folder).write_bytes(b""),
     "second file broken": lambda folder: (folder / "part-99999.parquet").write_bytes(b"PAR1 and no more"),
+    "lost": lambda folder: data_file(folder).unlink(),
     "write interrupted": lambda folder: (folder / "_temporary").mkdir(),
     "rows doubled": lambda folder: (folder / "part-99999.parquet").write_bytes(data_file(folder).read_bytes()),
 }
@@ -80,7 +94,7 @@ DAMAGE = {
 @pytest.mark.parametrize(
     ("staged_here", "damage"),
     [
-        *[(True, damage) for damage in ("cut short", "emptied", "second file broken", "rows doubled")],
+        *[(True, damage) for damage in ("cut short", "emptied", "lost", "second file broken", "rows doubled")],
         *[(False, damage) for damage in ("cut short", "emptied", "write interrupted")],
     ],
 )
@@ -97,6 +111,18 @@ def test_a_damaged_table_is_rebuilt_and_then_reused_without_its_csv(spark, tmp_p
     assert {file: file.stat().st_mtime_ns for file in (tmp_path / "staged").rglob("*")} == files
 
 
+def test_reuse_reads_only_footers_unless_asked_to_decode(spark, tmp_path):
+    name, staged = schemas.GEOGRAPHY, Catalog(spark, str(tmp_path / "staged"))
+    (tmp_path / f"{name}.csv").write_text(GEOGRAPHY_CSV)
+    load_catalog(str(tmp_path), staged, [name])
+    # Made up for the test: a deliberately corrupted first page, on a store that keeps no checksums.
+    file = data_file(Path(staged.path(name).removeprefix("file:")))
+    file.with_name(f".{file.name}.crc").unlink()
+    file.write_bytes(b"PAR1" + bytes(16) + file.read_bytes()[20:])
+    assert load_catalog(str(tmp_path), staged, [name]) == [(name, REUSED, 3)]
+    assert load_catalog(str(tmp_path), staged, [name], decode=True) == [(name, REBUILT, 3)]
+
+
 def test_refresh_takes_in_a_new_delivery_but_a_bad_one_changes_nothing(spark, tmp_path):
     name, staged = schemas.GEOGRAPHY, Catalog(spark, str(tmp_path / "staged"))
     (tmp_path / f"{name}.csv").write_text(GEOGRAPHY_CSV)

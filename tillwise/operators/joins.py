@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 HOT_KEY_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.05
 MIN_SALTS = 64
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,6 +34,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def having_keys(df: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The rows that match one of ``n_keys`` counted rows of keys. Few keys are broadcast, and many are shuffled."""
+    return df.join(F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys, keys.columns, "left_semi")
+
+
 def enrich(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> DataFrame:
     """Join facts to dimensions, each passed under the name of its unique key; inner or left.
 
@@ -60,7 +66,7 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, hot: list, ho
     salts = max(MIN_SALTS, facts.sparkSession.sparkContext.defaultParallelism)
     is_hot = F.col(key).isNull() | F.col(key).isin(hot)
     # The input partition also separates identical rows, and is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    salt = F.pmod(F.hash(F.spark_partition_id(), F.struct("*")), salts)
     dealt = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources import schemas
-from tillwise.sources.storage import current_version
+from tillwise.sources.storage import current_version, exists
 
 
 @dataclass(frozen=True)
@@ -22,17 +22,20 @@ class Catalog:
         """The current staged version in ``<root>/<name>``, or else the file or folder ``<root>/<name>.parquet``."""
         return current_version(self.spark, f"{self.root}/{name}") or f"{self.root}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return exists(self.spark, self.path(name))
+
     def stored(self, name: str) -> DataFrame:
         """Every row and column as stored, undeclared columns included."""
         return self.spark.read.parquet(self.path(name))
 
     def raw(self, name: str) -> DataFrame:
         """Every row of the declared columns. Planning opens none of the files."""
-        return self.spark.read.schema(schemas.TABLES[name].ddl).parquet(self.path(name))
+        return self.spark.read.schema(schemas.DECLARED[name].ddl).parquet(self.path(name))
 
     def table(self, name: str) -> DataFrame:
         """The declared columns, with copies of a keyed row counted once."""
-        key = schemas.TABLES[name].key
+        key = schemas.DECLARED[name].key
         return self.raw(name).dropDuplicates(list(key)) if key else self.raw(name)
 
     def create_views(self, names: Iterable[str] = schemas.TABLES) -> None:
@@ -84,6 +87,10 @@ class Catalog:
     def traffic(self) -> DataFrame:
         return self.table(schemas.TRAFFIC)
 
+    @property
+    def device_traffic(self) -> DataFrame:
+        return self.table(schemas.DEVICE_TRAFFIC)
+
     @property
     def ledger(self) -> DataFrame:
         return self.table(schemas.LEDGER)

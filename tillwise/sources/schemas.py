@@ -35,6 +35,7 @@ REVIEWS = "shop_reviews"
 INVENTORY = "shop_inventory"
 LEDGER = "shop_daily_ledger"
 TRAFFIC = "shop_web_traffic"
+DEVICE_TRAFFIC = "shop_device_traffic"
 
 TABLES = {
     ORDERS: Table(
@@ -159,3 +160,16 @@ TABLES = {
         }
     ),
 }
+# Tables that a delivery need not have. They are loaded only on request and are not audited.
+OPTIONAL_TABLES = {
+    DEVICE_TRAFFIC: Table(
+        {
+            "store_id": "bigint",
+            "traffic_date": "date",
+            "device_type": "string",
+            "sessions": "bigint",
+            "unique_visitors": "bigint",
+        }
+    ),
+}
+DECLARED = TABLES | OPTIONAL_TABLES

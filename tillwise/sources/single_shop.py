@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import enrich
 from tillwise.session import run_together
 from tillwise.sources import schemas
 from tillwise.sources.catalog import Catalog
@@ -66,7 +67,7 @@ def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     rows = read_csv(spark, f"{folder}/{file.name}.csv", delivered)
     rows = rows.withColumnsRenamed({header: name for name, header in file.headers.items()})
     if table == schemas.ORDERS:
-        rows = rows.join(_payments(spark, folder), "order_id", "left")
+        rows = enrich(rows, "left", order_id=_payments(spark, folder))
     typed = [
         F.expr(name if name in rows.columns else file.derived[name]).cast(kind).alias(name)
         for name, kind in declared.items()
@@ -74,10 +75,10 @@ def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return rows.select(*typed, *[f"`{name}`" for name in rows.columns if name not in declared])
 
 
-def import_export(folder: str, staged: Catalog, refresh: bool = False) -> list[StagedTable]:
+def import_export(folder: str, staged: Catalog, refresh: bool = False, decode: bool = False) -> list[StagedTable]:
     """Stage all tables of an export, reusing those that an earlier import completed."""
 
     def stage(table: str) -> StagedTable:
-        return stage_table(staged, table, lambda: read_export(staged.spark, folder, table), refresh)
+        return stage_table(staged, table, lambda: read_export(staged.spark, folder, table), refresh, decode)
 
     return list(run_together(staged.spark, stage, _FILES).values())

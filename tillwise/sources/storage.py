@@ -1,6 +1,6 @@
 """Shared storage: versioned outputs, scratch tables and small metadata files.
 
-Nothing is overwritten. To replace an output, a job writes the next version beside it, and readers
+No data is overwritten. To replace an output, a job writes the next version beside it, and readers
 take the latest complete one. Paths go through Hadoop's file system layer, so they can lie on HDFS
 or an object store.
 """
@@ -44,12 +44,22 @@ def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {status.getPath().toString(): status.getLen() for status in files.globStatus(location) or []}
 
 
-def write_json(spark: SparkSession, path: str, content: object) -> None:
+def write_json(spark: SparkSession, path: str, content: object, rewrite: bool = False) -> None:
+    """Write a small file. Only a pointer to other files should be written with ``rewrite``."""
     files, location = _locate(spark, path)
-    with closing(files.create(location, False)) as stream:
+    with closing(files.create(location, rewrite)) as stream:
         stream.write(json.dumps(content, indent=2).encode())
 
 
+def commit_json(spark: SparkSession, path: str, content: object) -> None:
+    """Make a new file appear whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_json(spark, draft, content)
+    files, location = _locate(spark, path)
+    if files.exists(location) or not files.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another job.")
+
+
 def read_json(spark: SparkSession, path: str):
     files, location = _locate(spark, path)
     with closing(files.open(location)) as stream:
