@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_rows, day, rows_of, table
+from tests.support import arrow_table, assert_same_rows, day, rows_of, session_settings, table
 from tillwise.functions.numeric import as_doubles
+from tillwise.operators.cohorts import cohort_retention
 from tillwise.operators.sales import daily_sales
 from tillwise.sources import schemas, storage
 from tillwise.streaming import live
@@ -32,24 +33,24 @@ def batch(name, columns, *rows):
     return arrow_table(name, [dict(zip(columns.split(), row, strict=True)) for row in rows])
 
 
-def crash_at_marker(monkeypatch, folder: str, after_writing: bool):
-    """Make the job stop just before or just after it marks a folder complete."""
-    write_json = storage.write_json
+def crash_at_marker(monkeypatch, marker: str, after_writing: bool):
+    """Make the job stop just before or just after it writes the file that completes a step."""
 
-    def failing(spark, path, content):
-        if after_writing or folder not in path:
-            write_json(spark, path, content)
-        if folder in path:
+    def failing(write, spark, path, content):
+        if after_writing or not path.endswith(marker):
+            write(spark, path, content)
+        if path.endswith(marker):
             raise OSError("made-up crash")
 
-    monkeypatch.setattr(storage, "write_json", failing)
+    for name in ("write_json", "commit_json"):
+        monkeypatch.setattr(storage, name, partial(failing, getattr(storage, name)))
 
 
-def test_a_keyed_table_equals_a_dictionary_across_replays_and_snapshots(spark, tmp_path):
+def test_a_keyed_table_equals_a_dictionary_across_replays_and_merges(spark, tmp_path):
     def rows(values):
         return spark.createDataFrame(list(values.items()), "key int, value string")
 
-    stored = KeyedTable(spark, str(tmp_path), rows({}).schema, ["key"], snapshot_every=2)
+    stored = KeyedTable(spark, str(tmp_path), rows({}).schema, ["key"], n_buckets=2, merge_parts=2)
     expected = {}
     assert stored.read().count() == 0
     batches = [(0, {1: "a", 2: "b"}), (1, {2: None}), (2, {3: "c"}), (2, {3: "c"}), (10, {}), (11, {1: "z"})]
@@ -58,14 +59,47 @@ def test_a_keyed_table_equals_a_dictionary_across_replays_and_snapshots(spark, t
         expected |= changes
         assert rows_of(stored.read(), "key", "value") == sorted(expected.items())
     assert rows_of(stored.read(before=1), "key", "value") == [(1, "a"), (2, "b")]
-    assert all("11-snapshot" in file for file in stored.read().inputFiles())
+    assert len(stored.read().inputFiles()) <= 2
+    with pytest.raises(ValueError, match="cannot follow"):
+        stored.upsert(rows({}), 10)
+
+
+def test_the_cost_of_a_batch_follows_its_keys_and_not_the_table(spark, tmp_path, monkeypatch):
+    def rows(n_keys, value):
+        return spark.range(n_keys).selectExpr("id as key", f"{value} as value")
+
+    stored = KeyedTable(spark, str(tmp_path), rows(0, 0).schema, ["key"], n_buckets=4, merge_parts=3)
+    first_files = set(stored.upsert(rows(1000, 0), 0).inputFiles())
+    monkeypatch.setattr(storage, "file_sizes", lambda *_: pytest.fail("past batches were listed"))
+    for number in range(1, 7):
+        stored.upsert(rows(1, number), number)
+    files = set(stored.read().inputFiles())
+    assert len(first_files) == 4 and first_files < files and len(files) <= 6
+
+    found = stored.look_up(rows(1, 0))
+    assert rows_of(found, "key", "value") == [(0, 6)]
+    assert len(first_files & set(found.inputFiles())) == 1
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Window") < plan.index("LeftSemi")
+
+
+def test_a_batch_with_stray_ids_reads_and_shuffles_only_its_own_orders(spark, tmp_path):
+    spark.range(200_000).selectExpr("id div 2 as order_id", "1 as zip").write.parquet(str(tmp_path / "orders"))
+    lines = table(spark, schemas.LINES, "order_id", [(3,), (90_000,), (90_001,), (90_001,), (10**15,), (None,)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        orders = live.orders_of(lines, spark.read.parquet(str(tmp_path / "orders")))
+        plan = orders._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(orders, "order_id") == [(3,), (90_000,), (90_001,)]
+    assert plan.index("partial_first") < plan.index("BroadcastHashJoin") < plan.index("LeftSemi")
+    assert all(bound in plan for bound in ("<= 3)", ">= 90000)", "<= 90001)"))
+    assert live.orders_of(lines.limit(0), spark.read.parquet(str(tmp_path / "orders"))).isEmpty()
 
 
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_daily_revenue_survives_a_crash_in_mid_batch(awkward, deliver, monkeypatch, after_writing):
     lines, job = pq.read_table(awkward.path(schemas.LINES)), partial(live.daily_revenue, awkward)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        crash_at_marker(patch, "/1-changes/", after_writing)
+        crash_at_marker(patch, "/manifests/1.json", after_writing)
         deliver(job, lines[:200], lines[200:400])
     at_once = daily_sales(awkward.lines, awkward.orders, awkward.products)
     assert_same_rows(as_doubles(deliver(job, lines[400:])).toArrow(), as_doubles(at_once).toArrow())
@@ -105,7 +139,7 @@ def test_a_late_first_order_moves_its_customer_even_if_the_load_is_interrupted(s
     store.merge(1, orders([(1, "2020-02-10"), (1, "2020-03-01"), (2, "2020-02-20"), (None, "2019-01-01")]))
     late = orders([(1, "2020-01-31"), (2, "2020-02-20")])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
-        crash_at_marker(patch, "/cells/2/", after_writing=False)
+        crash_at_marker(patch, "/loads/2/v000001/_complete", after_writing=False)
         store.merge(2, late)
     assert store.finished_loads() == [1]
     with pytest.raises(ValueError, match="Load 2 was interrupted"):
@@ -124,9 +158,24 @@ def test_a_late_first_order_moves_its_customer_even_if_the_load_is_interrupted(s
         store.merge(0, late)
 
 
-def test_yearly_loads_continue_without_reading_finished_ones(spark, tmp_path):
-    store = CohortStore(spark, str(tmp_path))
-    orders = partial(table, spark, schemas.ORDERS, "customer_id order_date loaded_at")
-    store.merge_yearly_loads(orders([(1, "2020-12-01", "2020-12-01")]))
-    store.merge_yearly_loads(orders([(9, "2020-01-01", "2020-01-01"), (None, "2021-01-01", "2021-01-01")]))
-    assert rows_of(store.cells(), "load_no", "cohort_month") == [(2020, day("2020-12-01")), (2021, day("2020-12-01"))]
+def test_a_year_that_grows_is_merged_again_and_any_other_change_raises(spark, tmp_path):
+    def orders(*placed):
+        return table(spark, schemas.ORDERS, "customer_id order_date loaded_at", [(who, on, on) for who, on in placed])
+
+    store, january = CohortStore(spark, str(tmp_path)), (1, "2022-01-10")
+    grown = [january, (1, "2022-07-01"), (2, "2022-08-01"), (2, "2023-01-05")]
+    store.merge_yearly_loads(orders(january))
+    store.merge_yearly_loads(orders(*grown))
+    assert_same_rows(store.cells([2023]).drop("load_no").toArrow(), cohort_retention(orders(*grown)).toArrow())
+    assert_same_rows(store.cells([2022]).drop("load_no").toArrow(), cohort_retention(orders(*grown[:3])).toArrow())
+
+    files = set(tmp_path.rglob("*"))
+    store.merge_yearly_loads(orders(*grown, *grown))
+    with pytest.raises(ValueError, match="2022 has changed"):
+        store.merge_yearly_loads(orders(*grown, (3, "2022-12-31")))
+    with pytest.raises(ValueError, match="2023 has lost orders"):
+        store.merge_yearly_loads(orders(*grown[:3], (4, "2023-02-01"), (5, "2023-02-01")))
+    assert set(tmp_path.rglob("*")) == files
+
+    store.merge_yearly_loads(orders((9, "2022-01-01"), (None, "2024-01-01")), verify_closed=False)
+    assert store.finished_loads() == [2022, 2023, 2024] and store.cells([2024]).count() == 4

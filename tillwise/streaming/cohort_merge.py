@@ -1,4 +1,4 @@
-"""Cohort retention kept current load by load, without reading earlier loads again.
+"""Cohort retention kept current load by load, without merging earlier loads again.
 
 The state is each customer's set of active months. A load changes the cells only through the
 customers it touches: their old memberships are taken out and their new ones put in, which also
@@ -19,65 +19,114 @@ from tillwise.streaming.keyed_table import KeyedTable
 
 _CUSTOMERS = "customer_id bigint, months array<date>, earlier_months array<date>"
 _CELLS = "cohort_month date, period_no int, n_active bigint, cohort_size bigint, retention double, load_no int"
+_RECEIPT = "receipt.json"
+# Every merge is a batch of the customers' table. A load's batches are numbered from this multiple of its number.
+_BATCHES_PER_LOAD = 1_000_000
+_NO_ACTIVITY = [0, 0]
+
+
+def _activity(arrived: DataFrame, *keys: str) -> DataFrame:
+    return arrived.select(*keys, "customer_id", F.explode("months").alias("month"))
+
+
+def _fingerprints(arrived: DataFrame) -> dict[int, list[int]]:
+    """Per load, the number and a digest of its customer months, which is all that a merge takes from it."""
+    sums = _activity(arrived, "load_no").groupBy("load_no").agg(
+        F.array(F.count("*"), F.bit_xor(F.xxhash64("customer_id", "month")))
+    )
+    return dict(sums.collect())
 
 
 @dataclass(frozen=True)
 class CohortStore:
-    """Stored cohort state in ``folder``. Loads are numbered and merged in ascending order."""
+    """Stored cohort state in ``folder``. Loads are numbered and merged in ascending order.
+
+    The latest load stays open: if it has grown, it is merged again. A replay changes nothing. Any other change
+    to a merged load raises, because the stored cells could not follow it.
+    """
 
     spark: SparkSession
     folder: str
 
-    def _cell_paths(self) -> dict[int, str]:
-        versions = storage.current_versions(self.spark, f"{self.folder}/cells/*")
+    def _load_paths(self) -> dict[int, str]:
+        versions = storage.current_versions(self.spark, f"{self.folder}/loads/*")
         return {int(load_no): path for load_no, path in versions.items()}
 
     def finished_loads(self) -> list[int]:
-        return sorted(self._cell_paths())
+        return sorted(self._load_paths())
 
     def cells(self, loads: list[int] | None = None) -> DataFrame:
         """The cohort cells as they stood after each of the loads, by default after all finished ones."""
-        paths = [path for load_no, path in self._cell_paths().items() if loads is None or load_no in loads]
+        paths = [f"{path}/cells" for load_no, path in self._load_paths().items() if loads is None or load_no in loads]
         return storage.read_tables(self.spark, StructType.fromDDL(_CELLS), paths)
 
     def merge(self, load_no: int, orders: DataFrame) -> None:
-        """Merge one load of orders. A finished load is skipped, and an unfinished one is done again."""
-        self._merge_months(load_no, active_months(orders))
+        """Merge all orders of one load. An unfinished load is done again."""
+        with storage.scratch_scope(self.spark):
+            numbered = active_months(orders).withColumn("load_no", F.lit(load_no))
+            arrived = storage.materialize(numbered, "load")
+            self._merge_months(load_no, arrived, _fingerprints(arrived).get(load_no, _NO_ACTIVITY))
 
-    def merge_yearly_loads(self, orders: DataFrame) -> None:
-        """Treat each calendar year of ``loaded_at`` as a load, and merge those after the last finished one.
+    def merge_yearly_loads(self, orders: DataFrame, verify_closed: bool = True) -> None:
+        """Treat each calendar year of ``loaded_at`` in ``orders`` as a load, and merge what is new.
 
-        A merged year is closed: rows that are added to it afterwards are not picked up.
+        Closed years are read only to verify that they are unchanged; without ``verify_closed`` they are skipped.
         """
         loads = orders.withColumn("load_no", F.year("loaded_at"))
-        pending = loads.where(F.col("load_no") > max(self.finished_loads(), default=-1))
-        months = active_months(pending, "load_no")
-        split = f"{storage.scratch_folder(self.spark, 'loads')}/months"
-        months.write.partitionBy("load_no").parquet(split)
-        stored = self.spark.read.schema(months.schema).parquet(split)
-        for year in sorted(pending.agg(F.collect_set("load_no")).first()[0]):
-            self._merge_months(year, stored.where(F.col("load_no") == year))
-
-    def _merge_months(self, load_no: int, arrived: DataFrame) -> None:
-        finished = self.finished_loads()
-        if load_no in finished:
+        if not verify_closed and (finished := self.finished_loads()):
+            loads = loads.where(F.col("loaded_at") >= F.make_date(F.lit(finished[-1]), F.lit(1), F.lit(1)))
+        months = active_months(loads, "load_no")
+        with storage.scratch_scope(self.spark):
+            split = f"{storage.scratch_folder(self.spark, 'loads')}/months"
+            months.write.partitionBy("load_no").parquet(split)
+            stored = self.spark.read.schema(months.schema).parquet(split)
+            fingerprints = _fingerprints(stored)
+            for year in sorted(loads.agg(F.collect_set("load_no")).first()[0]):
+                self._merge_months(year, stored.where(F.col("load_no") == year), fingerprints.get(year, _NO_ACTIVITY))
+
+    def _next_batch(self, load_no: int, arrived: DataFrame, fingerprint: list[int]) -> int | None:
+        """The batch number under which to merge a load; None if it holds nothing new."""
+        paths = self._load_paths()
+        latest = max(paths, default=load_no)
+        if load_no not in paths:
+            if load_no < latest:
+                raise ValueError(f"Load {load_no} comes after load {latest}; give it a higher number.")
+            return load_no * _BATCHES_PER_LOAD
+        receipt = storage.read_json(self.spark, f"{paths[load_no]}/{_RECEIPT}")
+        if receipt["fingerprint"] == fingerprint:
+            return None
+        if load_no < latest:
+            raise ValueError(f"Load {load_no} has changed, but was closed by load {latest}.")
+        merged_before = self.spark.read.parquet(f"{paths[load_no]}/activity")
+        if not merged_before.subtract(_activity(arrived)).isEmpty():
+            raise ValueError(f"Load {load_no} has lost orders since it was merged.")
+        return receipt["batch"] + 1
+
+    def _merge_months(self, load_no: int, arrived: DataFrame, fingerprint: list[int]) -> None:
+        if (batch := self._next_batch(load_no, arrived, fingerprint)) is None:
             return
-        if finished and load_no < finished[-1]:
-            raise ValueError(f"Load {load_no} comes after load {finished[-1]}; give it a higher number.")
-
+        latest = dict(sorted(self._load_paths().items())[-1:])
+        completed = [storage.read_json(self.spark, f"{path}/{_RECEIPT}")["batch"] for path in latest.values()]
         customers = KeyedTable(self.spark, f"{self.folder}/customers", StructType.fromDDL(_CUSTOMERS), ["customer_id"])
-        if (begun := customers.last_batch()) not in (None, load_no, *finished):
-            raise ValueError(f"Load {begun} was interrupted; merge it again before load {load_no}.")
-        known = customers.read(before=load_no).selectExpr("customer_id", "months as known")
+        if (begun := customers.last_batch()) not in (None, batch, *completed):
+            stopped = begun // _BATCHES_PER_LOAD
+            raise ValueError(f"Load {stopped} was interrupted; merge it again before load {load_no}.")
+
+        known = customers.look_up(arrived, before=batch).selectExpr("customer_id", "months as known")
         merged = arrived.join(known, "customer_id", "left").selectExpr(
             "customer_id", "coalesce(array_union(known, months), months) as months", "known as earlier_months"
         )
-        changed = customers.upsert(merged.where("months is distinct from earlier_months"), load_no)
+        changed = customers.upsert(merged.where("months is distinct from earlier_months"), batch)
 
         moves = cell_memberships(
             changed.selectExpr("stack(2, 1L, months, -1L, earlier_months) as (n_active, months)"), "n_active"
         )
-        counts = self.cells(finished[-1:]).select(*moves.columns).unionByName(moves)
+        counts = self.cells(list(latest)).select(*moves.columns).unionByName(moves)
         cells = counts.groupBy("cohort_month", "period_no").agg(F.sum("n_active").alias("n_active"))
-        with storage.new_version(self.spark, f"{self.folder}/cells/{load_no}") as path:
-            with_retention(cells.where("n_active > 0")).withColumn("load_no", F.lit(load_no)).write.parquet(path)
+        tables = {
+            "cells": with_retention(cells.where("n_active > 0")).withColumn("load_no", F.lit(load_no)),
+            "activity": _activity(arrived),
+        }
+        with storage.new_version(self.spark, f"{self.folder}/loads/{load_no}") as path:
+            storage.write_json(self.spark, f"{path}/{_RECEIPT}", {"batch": batch, "fingerprint": fingerprint})
+            storage.write_report(path, tables)

@@ -2,72 +2,134 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillwise.operators.joins import having_keys
 from tillwise.operators.reshape import first_rows
+from tillwise.session import shuffle_width
 from tillwise.sources import storage
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
 
+class _Part(NamedTuple):
+    folder: str
+    n_rows: int
 
-class _Batch(NamedTuple):
-    number: int
-    is_snapshot: bool
-    path: str
+
+class _Manifest(NamedTuple):
+    """The table after a batch: each bucket's parts, oldest first."""
+
+    batch: int | None
+    buckets: list[list[_Part]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, written in numbered batches.
+    """A table with one row per key, written in batches with ascending numbers.
 
-    A batch writes only its own rows, to a folder of its own that counts once it is marked complete.
-    Repeating a batch therefore changes nothing, and a half-written one is never read. Every
-    ``snapshot_every``-th batch holds the whole table, after which older folders are no longer read
-    and can be left to the storage's retention rules.
+    Keys are hashed into ``n_buckets``, by default the shuffle width at the first batch. A batch adds one part
+    to each bucket that it touches, and counts once its manifest exists. Repeating a batch therefore changes
+    nothing, and a half-written one is never read. A bucket's newest parts are merged when ``merge_parts`` of
+    them are of like size, so the cost of a batch follows its own rows. Folders that no manifest in use names
+    can be left to the storage's retention rules.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    snapshot_every: int = 16
-
-    def _batches(self) -> list[_Batch]:
-        named = storage.current_versions(self.spark, f"{self.path}/*").items()
-        return sorted(_Batch(int(name.partition("-")[0]), name.endswith(_SNAPSHOT), path) for name, path in named)
+    n_buckets: int | None = None
+    merge_parts: int = 8
 
     def last_batch(self) -> int | None:
-        return max((batch.number for batch in self._batches()), default=None)
+        return self._manifest().batch
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before a batch."""
+        parts = [part for bucket in self._manifest(before).buckets for part in bucket]
+        return self._latest(self._scan(parts)).drop("_batch")
 
-    def _folders(self, before: int | None) -> list[str]:
-        """The complete batches from the latest snapshot on, in order."""
-        batches = [batch for batch in self._batches() if before is None or batch.number < before]
-        start = max((batch.number for batch in batches if batch.is_snapshot), default=0)
-        return [batch.path for batch in batches if batch.number >= start]
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """As ``read``, but only for the keys in ``wanted``. Other buckets are not read, nor other rows ranked."""
+        manifest = self._manifest(before)
+        sizes = dict(wanted.groupBy(self._bucket(manifest)).count().collect())
+        versions = self._scan(part for bucket in sizes for part in manifest.buckets[bucket])
+        return self._latest(having_keys(versions, wanted.select(*self.keys), sum(sizes.values()))).drop("_batch")
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Insert or replace ``rows``, which hold each key once, and return them as stored."""
+        n_commits = self._count_commits()
+        if n_commits and batch < (last := self._commit(n_commits - 1).batch):
+            raise ValueError(f"Batch {batch} cannot follow batch {last}.")
+        manifest = self._manifest(before=batch)
+        added = self._write(rows.select(*self.schema.names, F.lit(batch).cast("bigint").alias("_batch")), manifest)
+        for bucket, part in added.items():
+            manifest.buckets[bucket].append(part)
+
+        due = {bucket: n for bucket in added if (n := _like_sized(manifest.buckets[bucket])) >= self.merge_parts}
+        if due:
+            versions = self._scan(part for bucket, n in due.items() for part in manifest.buckets[bucket][-n:])
+            for bucket, part in self._write(self._latest(versions), manifest).items():
+                manifest.buckets[bucket][-due[bucket] :] = [part]
+        storage.commit_json(self.spark, self._commit_path(n_commits), {"batch": batch, "buckets": manifest.buckets})
+        return self._scan(added.values()).drop("_batch")
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/manifests/{number}.json"
+
+    def _commit(self, number: int) -> _Manifest:
+        saved = storage.read_json(self.spark, self._commit_path(number))
+        return _Manifest(saved["batch"], [[_Part(*part) for part in bucket] for bucket in saved["buckets"]])
+
+    def _count_commits(self) -> int:
+        """Manifests are numbered without gaps, so bisection finds the last one without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not storage.exists(self.spark, self._commit_path(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2, key=is_missing)
+
+    def _manifest(self, before: int | None = None) -> _Manifest:
+        n_commits = self._count_commits()
+        if n_commits and before is not None and self._commit(n_commits - 1).batch >= before:
+            n_commits = bisect_left(range(n_commits), before, key=lambda number: self._commit(number).batch)
+        if n_commits:
+            return self._commit(n_commits - 1)
+        return _Manifest(None, [[] for _ in range(self.n_buckets or shuffle_width(self.spark))])
+
+    def _bucket(self, manifest: _Manifest) -> Column:
+        typed = [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
+        return F.pmod(F.hash(*typed), F.lit(len(manifest.buckets)))
+
+    def _write(self, versions: DataFrame, manifest: _Manifest) -> dict[int, _Part]:
+        """Write a new part for each bucket that has rows."""
+        folder = f"parts/{uuid.uuid4().hex}"
+        bucketed = versions.withColumn("bucket", self._bucket(manifest))
+        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        sizes = self.spark.read.schema(bucketed.schema).parquet(f"{self.path}/{folder}").groupBy("bucket").count()
+        return {bucket: _Part(f"{folder}/bucket={bucket}", n_rows) for bucket, n_rows in sizes.collect()}
+
+    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
         stored = StructType([*self.schema, StructField("_batch", LongType())])
-        return storage.read_tables(self.spark, stored, folders)
+        return storage.read_tables(self.spark, stored, [f"{self.path}/{part.folder}" for part in parts])
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return first_rows(versions, 1, F.desc("_batch"), within=self.keys)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a batch."""
-        return self._latest(self._scan(self._folders(before))).drop("_batch")
 
-    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Insert or replace ``rows``, which hold each key once, and return them as stored."""
-        written = rows.select(*self.schema.names, F.lit(batch).cast("bigint").alias("_batch"))
-        earlier, kind = self._folders(batch), _CHANGES
-        if len(earlier) >= self.snapshot_every:
-            written, kind = self._latest(self._scan(earlier).unionByName(written)), _SNAPSHOT
-        with storage.new_version(self.spark, f"{self.path}/{batch}-{kind}") as folder:
-            written.write.parquet(folder)
-        return self._scan([folder]).where(F.col("_batch") == batch).drop("_batch")
+def _like_sized(parts: Sequence[_Part]) -> int:
+    """How many of the newest parts hold at most twice the rows of all parts after them."""
+    count, newer = 1, parts[-1].n_rows
+    while count < len(parts) and parts[-count - 1].n_rows <= 2 * newer:
+        count, newer = count + 1, newer + parts[-count - 1].n_rows
+    return count

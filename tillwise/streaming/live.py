@@ -8,6 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +21,18 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions.numeric import or_zero, total
 from tillwise.operators.delivery import transit_days
+from tillwise.operators.joins import having_keys
 from tillwise.operators.reviews import product_ratings
 from tillwise.operators.sales import daily_sales
-from tillwise.session import SHUFFLE_PARTITIONS, fallback_settings, shuffle_width
+from tillwise.session import SHUFFLE_PARTITIONS, cached, fallback_settings, shuffle_width
 from tillwise.sources import schemas
 from tillwise.sources.catalog import Catalog
 from tillwise.streaming.keyed_table import KeyedTable
 
 BatchSink = Callable[[DataFrame, int], object]
 
+_MAX_ID_BUCKETS = 4096
+_MAX_ID_RANGES = 64
 # State grows with orders and customers, so it stays off the heap and each batch saves only its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -79,11 +86,29 @@ def _maintain(changes: DataFrame, key: str, feed: Feed, state_folder: str) -> Li
     return LiveTable(_start(changes, feed, state_folder, table.upsert), table)
 
 
-def _orders_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Only the orders that a batch refers to. The id range lets the scan skip most of the table's files."""
-    first, last = lines.agg(F.min("order_id"), F.max("order_id")).first()
-    in_range = orders.where(F.col("order_id").between(first, last))
-    return in_range.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+def _id_ranges(ids: DataFrame) -> tuple[list[tuple[int, int]], int]:
+    """A few ranges that cover the distinct order ids and leave out the widest gaps, and the number of ids."""
+    for shift in range(8, 64, 4):
+        buckets = ids.groupBy(F.shiftright("order_id", shift))
+        spans = buckets.agg(F.min("order_id").alias("low"), F.max("order_id").alias("high"), F.count("*").alias("n"))
+        found = sorted(spans.take(_MAX_ID_BUCKETS + 1))
+        if len(found) <= _MAX_ID_BUCKETS:
+            break
+    widest = nlargest(_MAX_ID_RANGES - 1, range(1, len(found)), key=lambda i: found[i].low - found[i - 1].high)
+    cuts = sorted({0, *widest, len(found)})
+    return [(found[start].low, found[end - 1].high) for start, end in pairwise(cuts)], sum(span.n for span in found)
+
+
+def orders_of(lines: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """The orders that a batch of lines refers to, once each.
+
+    Id ranges let the scan skip files even if the batch has late or unknown ids, and copies are dropped only
+    from the orders that match.
+    """
+    ids = lines.select("order_id").dropna().distinct()
+    ranges, n_ids = _id_ranges(ids)
+    in_range = reduce(or_, (F.col("order_id").between(low, high) for low, high in ranges), F.lit(False))
+    return having_keys(raw_orders.where(in_range), ids, n_ids).dropDuplicates(["order_id"])
 
 
 def daily_revenue(shop: Catalog, lines: Feed, state_folder: str) -> LiveTable:
@@ -93,13 +118,15 @@ def daily_revenue(shop: Catalog, lines: Feed, state_folder: str) -> LiveTable:
     """
     stream = lines.read(shop.spark, schemas.LINES)
     totals = "order_date date, n_lines bigint, revenue decimal(38,4), cogs decimal(38,4), total_discount decimal(38,4)"
-    table = KeyedTable(shop.spark, f"{state_folder}/table", StructType.fromDDL(totals), ["order_date"])
+    # The calendar bounds this table, so one bucket holds it.
+    table = KeyedTable(shop.spark, f"{state_folder}/table", StructType.fromDDL(totals), ["order_date"], n_buckets=1)
 
     def add(batch: DataFrame, number: int) -> None:
-        added = daily_sales(batch, _orders_of(batch, shop.orders), shop.products)
-        earlier = table.read(before=number).select("order_date", F.struct("*").alias("earlier"))
-        sums = {name: F.col(name) + or_zero(f"earlier.{name}") for name in added.columns if name != "order_date"}
-        table.upsert(added.join(earlier, "order_date", "left").withColumns(sums), number)
+        with cached(batch):
+            added = daily_sales(batch, orders_of(batch, shop.raw(schemas.ORDERS)), shop.products)
+            earlier = table.read(before=number).select("order_date", F.struct("*").alias("earlier"))
+            sums = {name: F.col(name) + or_zero(f"earlier.{name}") for name in added.columns if name != "order_date"}
+            table.upsert(added.join(earlier, "order_date", "left").withColumns(sums), number)
 
     return LiveTable(_start(stream, lines, state_folder, add), table)
 
