@@ -3,12 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, latest, run_sql
+from tests.support import assert_same_rows, latest, run_sql, session_settings
 from tillwise import cli
 from tillwise.jobs.reports import REPORTS
+from tillwise.operators import quality
 from tillwise.plans import equivalent_sql
 from tillwise.session import run_together
-from tillwise.sources import schemas
+from tillwise.sources import schemas, storage
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +78,31 @@ def test_review_tables_cover_every_rating(read, awkward):
     assert shares.tolist() == pytest.approx([1] * len(shares))
 
 
+def test_the_devices_uplift_comes_from_measured_traffic(read):
+    assert read("traffic_funnel/device_uplift").query("is_worst")["revenue_uplift"].item() != 0
+
+
+@pytest.mark.parametrize("name", ["business_questions", "executive_summary", "customer_value", "traffic_funnel"])
+def test_a_report_reads_the_orders_once_and_leaves_no_scratch_table(spark, awkward, tmp_path, monkeypatch, name):
+    write_table, plans, paths = storage.write_table, [], []
+
+    def recording(df, path, *options):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        paths.append(path)
+        return write_table(df, path, *options)
+
+    monkeypatch.setattr(storage, "write_table", recording)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        REPORTS[name](awkward, str(tmp_path))
+    assert "".join(plans).count(f"{schemas.ORDERS}.parquet") == 1
+    assert all(storage.exists(spark, path) == path.startswith(str(tmp_path)) for path in paths)
+
+
+def test_the_audit_scans_each_table_once_for_all_its_keys(awkward):
+    checks = quality.key_checks({name: awkward.stored(name) for name in schemas.TABLES}, quality.KEYS)
+    assert checks._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 10
+
+
 def test_reports_run_on_empty_tables(spark, empty, tmp_path):
     reports = run_together(spark, lambda name: REPORTS[name](empty, str(tmp_path / name)), REPORTS)
     for report, main, query in [
@@ -85,6 +111,7 @@ def test_reports_run_on_empty_tables(spark, empty, tmp_path):
         ("data_quality", "findings", "data_quality_audit"),
     ]:
         assert_same_rows(reports[report][main].drop("wording").toArrow(), run_sql(equivalent_sql()[query], empty.root))
+    assert [tuple(row) for row in reports["company_influences"]["summary"].collect()] == [(0, *[None] * 21)]
 
 
 def test_the_command_line_writes_a_query_and_leaves_other_files_alone(spark, awkward, tmp_path, capsys):

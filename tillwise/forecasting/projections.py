@@ -39,8 +39,9 @@ def days_in_horizon(horizon: Horizon) -> Column:
 
 def promo_coverage(promotions: DataFrame, horizon: Horizon) -> DataFrame:
     """Number and share of the horizon days that have an active campaign, in one row."""
-    covered = F.count_if(F.col("day").between(horizon.start, horizon.end) & (F.col("n_active_promos") > 0))
-    return campaign_days(promotions).agg(covered.alias("n_promo_days"), (covered / horizon.n_days).alias("coverage"))
+    days = campaign_days(promotions, F.lit(horizon.start), F.lit(horizon.end))
+    covered = F.count_if(F.col("n_active_promos") > 0)
+    return days.agg(covered.alias("n_promo_days"), (covered / horizon.n_days).alias("coverage"))
 
 
 def project_inventory(monthly: DataFrame, horizon: Horizon, base_year: int | None = None) -> DataFrame:

@@ -1 +1,20 @@
 """Complete jobs: each reads a catalog and writes its results to folders that the caller names."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import wraps
+
+from tillwise.sources.catalog import Catalog
+from tillwise.sources.storage import Report, scratch_scope
+
+
+def releasing_scratch(job: Callable[..., Report]) -> Callable[..., Report]:
+    """Make a job remove its own scratch tables once its outputs are written."""
+
+    @wraps(job)
+    def run(shop: Catalog, *arguments: object, **options: object) -> Report:
+        with scratch_scope(shop.spark):
+            return job(shop, *arguments, **options)
+
+    return run

@@ -5,8 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import wraps
 
+from pyspark.sql import DataFrame
+
+from tillwise.jobs import releasing_scratch
 from tillwise.operators import (
     cohorts,
+    company,
     customers,
     delivery,
     inventory,
@@ -31,6 +35,7 @@ REPORTS: dict[str, Callable[[Catalog, str], Report]] = {}
 def _report(job: Callable[..., Report]) -> Callable[..., Report]:
     """List a job in ``REPORTS`` and give each of its runs a new version of the report folder."""
 
+    @releasing_scratch
     @wraps(job)
     def run(shop: Catalog, folder: str, **options: object) -> Report:
         with new_version(shop.spark, folder) as version:
@@ -40,24 +45,28 @@ def _report(job: Callable[..., Report]) -> Callable[..., Report]:
     return run
 
 
+def _distinct_orders(shop: Catalog, *more: str) -> DataFrame:
+    """Who ordered when and paid what, and the named columns, without copies: computed once for a whole report."""
+    return materialize(shop.orders.select("order_id", "customer_id", "order_date", "payment_value", *more), "orders")
+
+
 @_report
 def data_quality(shop: Catalog, folder: str) -> Report:
     """Audit every stored row of the catalog; list each table's columns and the missing ledger days."""
     tables = run_together(shop.spark, shop.stored, schemas.TABLES)
-    return write_report(
-        folder,
-        {
-            "findings": quality.audit(tables),
-            "columns": quality.table_columns(tables),
-            "missing_ledger_days": quality.date_gaps(tables[schemas.LEDGER]),
-        },
-    )
+    listings = {
+        "columns": quality.table_columns(tables),
+        "missing_ledger_days": quality.date_gaps(tables[schemas.LEDGER]),
+    }
+    report = write_report(folder, listings)
+    return report | write_report(folder, {"findings": quality.audit(tables, ledger_gaps=report["missing_ledger_days"])})
 
 
 @_report
 def business_questions(shop: Catalog, folder: str) -> Report:
     """Answer the ten standing questions, with the full ranking behind each answer."""
-    report = write_report(folder, {"rankings": overview.question_rankings(shop)})
+    orders = _distinct_orders(shop, "zip", "order_status", "payment_method", "installments")
+    report = write_report(folder, {"rankings": overview.question_rankings(shop, orders)})
     return report | write_report(folder, {"answers": overview.question_answers(report["rankings"])})
 
 
@@ -68,7 +77,7 @@ def executive_summary(shop: Catalog, folder: str) -> Report:
     return write_report(
         folder,
         {
-            "kpis": overview.kpi_summary(shop, takings),
+            "kpis": overview.kpi_summary(shop, _distinct_orders(shop), takings),
             "monthly_pnl": sales.monthly_pnl(takings, keys=()),
             "yearly_growth": sales.yearly_growth(takings, keys=()),
             "revenue_mix": sales.revenue_mix(shop.lines, shop.products),
@@ -92,20 +101,52 @@ def lifetime_value(shop: Catalog, folder: str) -> Report:
 @_report
 def customer_value(shop: Catalog, folder: str) -> Report:
     """Signups, purchase rhythm, retention and lifetime value by age group and acquisition channel."""
-    buyers = materialize(customers.buyer_totals(shop.orders, shop.lines), "buyers")
+    orders = _distinct_orders(shop)
+    buyers = materialize(customers.buyer_totals(orders, shop.lines), "buyers")
     report = write_report(
         folder,
         {
             "channels": customers.channel_value(shop.customers, buyers),
             "age_groups": customers.ltv_by_segment(customers.lifetime_value(shop.customers, buyers)),
             "signups": customers.signup_mix(shop.customers),
-            "order_gap_quantiles": customers.gap_quantiles(customers.order_gaps(shop.orders)),
-            "retention_cells": cohorts.cohort_retention(shop.raw(schemas.ORDERS)),
+            "order_gap_quantiles": customers.gap_quantiles(customers.order_gaps(orders)),
+            "retention_cells": cohorts.cohort_retention(orders),
         },
     )
     return report | write_report(folder, {"retention_matrix": cohorts.retention_matrix(report["retention_cells"])})
 
 
+@_report
+def win_back(shop: Catalog, folder: str, *, quantile: float = 0.75) -> Report:
+    """The whole list for a win-back campaign: customers silent for longer than most gaps between orders."""
+    return write_report(folder, {"customers": customers.lapsed_customers(_distinct_orders(shop), quantile)})
+
+
+@_report
+def company_influences(shop: Catalog, folder: str) -> Report:
+    """What moves the whole business's revenue and stockouts: season, weekday, promotions, traffic and fill rate."""
+    days = materialize(company.daily_revenue(shop.revenue_series), "company-days")
+    report = write_report(
+        folder,
+        {
+            "seasonality": sales.seasonality_profile(days, keys=()),
+            "uplifts": company.promotion_uplifts(days, shop.promotions),
+            "traffic_fit": company.traffic_fit(days, shop.traffic),
+            "stock_months": inventory.stockout_months(shop.inventory, keys=()),
+        },
+    )
+    return report | write_report(folder, {"summary": company.influence_summary(*report.values())})
+
+
+@_report
+def return_outlook(shop: Catalog, folder: str) -> Report:
+    """The whole business's monthly return rate: trend, season, unusual months and a six-month forecast."""
+    volumes = returns.monthly_volumes(shop.returns, shop.lines, shop.orders, shop.products, keys=())
+    rates = materialize(company.return_rates(volumes), "return-rates")
+    report = write_report(folder, {"months": company.return_outlook(rates)})
+    return report | write_report(folder, {"summary": company.outlook_summary(report["months"])})
+
+
 @_report
 def promotion_effect(shop: Catalog, folder: str) -> Report:
     """The campaign portfolio, what it gave away, and three estimates of what it earned."""
@@ -157,21 +198,25 @@ def stockout_loss(shop: Catalog, folder: str) -> Report:
 
 @_report
 def traffic_funnel(shop: Catalog, folder: str) -> Report:
-    """The funnel from sessions to revenue, by traffic source, order source and device."""
+    """The funnel from sessions to revenue, by traffic source, order source and device.
+
+    The devices' uplift is written if the catalog has traffic measured per device.
+    """
+    labelled = shop.orders.select("order_id", "order_source", "device_type")
+    valued = materialize(sales.valued_orders(labelled, shop.lines, "left").drop("order_id"), "order-values")
     report = write_report(
         folder,
         {
-            "funnel": traffic.conversion_funnel(shop.traffic, shop.orders, shop.ledger),
+            "funnel": traffic.conversion_funnel(shop.traffic, valued, shop.ledger),
             "traffic_sources": traffic.source_quality(shop.traffic, keys=()),
-            "order_sources": traffic.order_value_by(shop.orders, shop.lines, "order_source"),
-            "devices": traffic.device_funnel(shop.orders, shop.lines, shop.traffic),
+            "order_sources": traffic.order_value_by(valued, "order_source"),
+            "devices": traffic.device_funnel(valued, shop.traffic),
             "correlations": traffic.traffic_correlation(traffic.shared_days(shop.revenue_series, shop.traffic)),
         },
     )
-    opportunities = {
-        "source_opportunity": traffic.source_opportunity(report["traffic_sources"], keys=()),
-        "device_uplift": traffic.device_uplift(report["devices"]),
-    }
+    opportunities = {"source_opportunity": traffic.source_opportunity(report["traffic_sources"], keys=())}
+    if shop.has(schemas.DEVICE_TRAFFIC):
+        opportunities["device_uplift"] = traffic.device_uplift(valued, shop.device_traffic)
     return report | write_report(folder, opportunities)
 
 

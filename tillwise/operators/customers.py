@@ -100,6 +100,24 @@ def gap_quantiles(gaps: DataFrame) -> DataFrame:
     return gaps.agg(*[percentile.alias(name) for name, percentile in _gap_percentiles().items()])
 
 
+def lapsed_customers(orders: DataFrame, quantile: float = 0.75) -> DataFrame:
+    """Customers who, on the day of the latest order, have been silent for longer than that quantile of all gaps.
+
+    One-time buyers count. If nobody has ordered twice there is no threshold, and nobody is listed.
+    """
+    buyers = orders.where("customer_id is not null").groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order"),
+        F.count("*").alias("n_orders"),
+        total("payment_value").alias("payment_ltv"),
+    )
+    threshold = order_gaps(orders).agg(F.percentile("gap", quantile, F.col("n_gaps")).alias("threshold_days"))
+    measured = with_scalars(buyers, threshold, orders.agg(F.max("order_date").alias("as_of")))
+    silence = F.datediff("as_of", "last_order")
+    return measured.where(silence > F.col("threshold_days")).select(
+        "customer_id", "last_order", silence.alias("days_silent"), "n_orders", "payment_ltv", "threshold_days", "as_of"
+    )
+
+
 def gap_distribution(gaps: DataFrame, bins: int = 50, last_bin_from: int = 365) -> DataFrame:
     """Histogram of ``order_gaps`` beside their percentiles. Longer gaps join the last bin."""
     shown = F.least("gap", F.lit(last_bin_from))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_index
@@ -126,6 +126,10 @@ def with_decomposition_summary(parts: DataFrame, series: SeriesSpec) -> DataFram
     ).drop("_month", "_effect")
 
 
+def is_anomaly(sigmas: float) -> Column:
+    return (F.abs(zero_if_tiny("residual")) > sigmas * F.col("sigma")).alias("is_anomaly")
+
+
 def residual_anomalies(parts: DataFrame, errors: DataFrame, series: SeriesSpec, sigmas: float = 2) -> DataFrame:
     """Flag months whose residual exceeds ``sigmas`` times the series' ``sigma`` in ``errors``."""
     measured = parts.where("residual is not null").join(errors.select(*series.keys, "sigma"), list(series.keys))
@@ -134,5 +138,5 @@ def residual_anomalies(parts: DataFrame, errors: DataFrame, series: SeriesSpec,
         (F.col("trend") + F.col("seasonal")).alias("expected"),
         zero_if_tiny("residual").alias("residual"),
         "sigma",
-        (F.abs(zero_if_tiny("residual")) > sigmas * F.col("sigma")).alias("is_anomaly"),
+        is_anomaly(sigmas),
     )

@@ -70,11 +70,17 @@ def stock_imbalance(
     )
 
 
-def stockout_indicator(inventory: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:
-    """Whether a month's fill rate foretells the stockout rate of the next month on record."""
+def stockout_months(inventory: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:
+    """Each month's fill and stockout rate beside the stockout rate of the next month on record."""
+    months = inventory_monthly(inventory, keys).select(*keys, "month_start", "avg_fill_rate", "avg_stockout_flag")
+    ahead = F.lead("avg_stockout_flag").over(Window.partitionBy(*keys).orderBy("month_start"))
+    return months.withColumn("next_stockout", ahead)
+
+
+def stockout_indicator(months: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:
+    """Whether the fill rate in ``stockout_months`` foretells the next month's stockout rate."""
     fill, stockout, following = "avg_fill_rate", "avg_stockout_flag", "next_stockout"
-    ahead = F.lead(stockout).over(Window.partitionBy(*keys).orderBy("month_start"))
-    months = inventory_monthly(inventory, keys).withColumn(following, ahead).dropna(subset=[fill, stockout, following])
+    months = months.dropna(subset=[fill, stockout, following])
     slope = ratio(covariance(fill, following), covariance(fill, fill))
     return months.groupBy(*keys).agg(
         F.count("*").alias("n_months"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import ColumnOrName, denoised, double, fraction, look_up, ratio, total
@@ -26,16 +26,16 @@ QUESTIONS = {
 _LOWEST_WINS = (4,)
 
 
-def kpi_summary(shop: Catalog, takings: DataFrame) -> DataFrame:
-    """The headline figures in one row.
+def kpi_summary(shop: Catalog, orders: DataFrame, takings: DataFrame) -> DataFrame:
+    """The headline figures in one row, given the distinct ``orders``.
 
     Revenue and cost come from ``takings``, which is the ledger or any roll-up of it. Order values
     come from the lines, so the two need not reconcile.
     """
-    buyers = customers.lifetime_value(shop.customers, customers.buyer_totals(shop.orders))
+    buyers = customers.lifetime_value(shop.customers, customers.buyer_totals(orders))
     totals = with_scalars(
         sales.profit_and_loss(takings),
-        shop.orders.agg(F.count("*").alias("n_orders")),
+        orders.agg(F.count("*").alias("n_orders")),
         buyers.agg(F.count("*").alias("n_customers"), customers.repeat_rate()),
         shop.lines.agg(
             F.count("*").alias("n_lines"),
@@ -73,15 +73,18 @@ def _candidates(question: int | Column, df: DataFrame, figure: ColumnOrName, ans
     return df.select(F.lit(question).alias("question"), label.alias("answer"), double(figure).alias("figure"))
 
 
-def question_rankings(shop: Catalog, focus_category: str = "Streetwear") -> DataFrame:
-    """Every candidate answer to the ``QUESTIONS``, ranked. Ties go to the smaller label."""
-    gaps = customers.gap_quantiles(customers.order_gaps(shop.orders))
+def question_rankings(shop: Catalog, orders: DataFrame, focus_category: str = "Streetwear") -> DataFrame:
+    """Every candidate answer to the ``QUESTIONS``, ranked. Ties go to the smaller label.
+
+    Four questions read the distinct ``orders``, so pass a copy of them that is already computed.
+    """
+    gaps = customers.gap_quantiles(customers.order_gaps(orders))
     segments = shop.products.where("segment is not null").groupBy("segment").agg(sales.catalog_margin().alias("margin"))
     reasons = returns.category_return_reasons(shop.returns, shop.products.where(F.col("category") == focus_category))
     sources = shop.traffic.where("traffic_source is not null").groupBy("traffic_source")
-    buyers = customers.lifetime_value(shop.customers, customers.buyer_totals(shop.orders))
+    buyers = customers.lifetime_value(shop.customers, customers.buyer_totals(orders))
     ages = customers.repeat_rates(buyers, by=["age_group"]).where("dimension = 'age_group'")
-    payments = sales.payment_mix(shop.orders)
+    payments = sales.payment_mix(orders)
     sizes = returns.return_rates(shop.returns, shop.lines, shop.products).where("dimension = 'size'")
     payment_question = look_up("dimension", {"cancelled_method": 8, "installments": 10})
     payment_figure = F.expr("if(dimension = 'installments', mean_payment, n_orders)")
@@ -92,7 +95,7 @@ def question_rankings(shop: Catalog, focus_category: str = "Streetwear") -> Data
         _candidates(4, sources.agg(F.avg("bounce_rate").alias("bounce")), "bounce", "traffic_source"),
         _candidates(5, shop.lines, 100 * fraction(F.col("promo_id").isNotNull())),
         _candidates(6, ages, "mean_orders", "label"),
-        _candidates(7, sales.region_revenue(shop.orders, shop.lines, shop.geography), "revenue", "region_name"),
+        _candidates(7, sales.region_revenue(orders, shop.lines, shop.geography), "revenue", "region_name"),
         _candidates(9, sizes, "return_rate", "label"),
         _candidates(payment_question, payments, payment_figure, "label"),
     ]

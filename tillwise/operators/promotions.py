@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import date_range
@@ -20,13 +20,15 @@ PROMO_FEATURES = ("n_active_promos", "has_stackable_promo", "promo_discount_avg"
 DISCOUNT_BAND_EDGES = (0, 10, 20, 30, 50, 100)
 
 
-def campaign_days(promotions: DataFrame) -> DataFrame:
-    """``PROMO_FEATURES`` for each ``day`` that a campaign covers.
+def campaign_days(promotions: DataFrame, first: Column, last: Column) -> DataFrame:
+    """``PROMO_FEATURES`` for each ``day`` from ``first`` to ``last`` that a campaign covers.
 
     A campaign is active only if it states a discount. The mean discount takes percentages and
     fixed amounts as they are, so it signals depth but has no unit.
     """
-    days = promotions.withColumn("day", F.explode(date_range("start_date", "end_date")))
+    bounded = promotions.withColumns({"_first": first, "_last": last}).where("_first <= _last")
+    clipped = date_range(F.greatest("start_date", "_first"), F.least("end_date", "_last"))
+    days = bounded.withColumn("day", F.explode(clipped))
     return days.groupBy("day").agg(
         F.count("discount_value").cast("int").alias("n_active_promos"),
         (total("stackable_flag") > 0).cast("int").alias("has_stackable_promo"),
@@ -36,8 +38,9 @@ def campaign_days(promotions: DataFrame) -> DataFrame:
 
 def with_promo_calendar(df: DataFrame, promotions: DataFrame, date: str = "sales_date") -> DataFrame:
     """Add ``PROMO_FEATURES`` for each row's date; idle days hold zeros."""
-    # One row per calendar day, however many campaigns there are.
-    calendar = F.broadcast(campaign_days(promotions).withColumnRenamed("day", date))
+    # Clipped to the rows' dates, an open-ended campaign adds few days. Spark checks the size before a broadcast.
+    span = df.agg(F.struct(F.min(date).alias("first"), F.max(date).alias("last"))).scalar()
+    calendar = campaign_days(promotions, span["first"], span["last"]).withColumnRenamed("day", date)
     return df.join(calendar, date, "left").select(*df.columns, *[or_zero(name).alias(name) for name in PROMO_FEATURES])
 
 

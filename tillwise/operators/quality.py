@@ -6,6 +6,7 @@ and a count ``n``. Checks that name an absent table are skipped.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -81,35 +82,42 @@ def row_checks(tables: Tables, rules: Mapping[str, Sequence[str]] = BUSINESS_RUL
     )
 
 
-def key_checks(tables: Tables, key: Key) -> DataFrame:
+def key_checks(tables: Tables, keys: Sequence[Key]) -> DataFrame:
     """Rows beyond the first of each key, and child rows whose key is null or unknown.
 
-    All tables are counted per key value in one aggregation, which needs no join and minds no skew.
+    Each table is scanned once for all its keys, and all are counted per key value in one aggregation,
+    which needs no join and minds no skew.
     """
-    children = [child for child in key.children if child in tables]
-    sources = list(enumerate([key.table, *children]))
-    tagged = stack(tables[name].select(*key.columns, F.lit(i).alias("_source")) for i, name in sources)
-    per_key = tagged.groupBy(*key.columns).agg(*[F.expr(f"count_if(_source = {i}) as _n{i}") for i, _ in sources])
-    is_unknown = " or ".join(["_n0 = 0", *(f"{_quoted(name)} is null" for name in key.columns)])
-    findings = [_finding("duplicate_keys", key.table, "*", total(F.expr("greatest(_n0 - 1, 0)")))]
-    for i, child in sources[1:]:
-        findings.append(_finding("orphans", child, ",".join(key.columns), total(F.expr(f"if({is_unknown}, _n{i}, 0)"))))
-    return per_key.agg(F.array(*[F.struct(*finding) for finding in findings]).alias("all")).select(F.inline("all"))
-
-
-def missing_day_count(tables: Tables, name: str, series: SeriesSpec = STORE_REVENUE) -> DataFrame:
-    """Days without a row between the first and last day of each series, summed."""
-    span = F.datediff(F.max(series.date), F.min(series.date)) + 1
-    days = tables[name].select(*series.keys, series.date).distinct()
-    per_series = days.groupBy(*series.keys).agg((span - F.count("*")).alias("n"))
-    return per_series.agg(*_finding("missing_days", name, "*", total("n")))
-
-
-def audit(tables: Tables, keys: Sequence[Key] = KEYS, rules: Mapping[str, Sequence[str]] = BUSINESS_RULES) -> DataFrame:
-    """All checks in one table of findings."""
-    findings = [row_checks(tables, rules), *(key_checks(tables, key) for key in keys if key.table in tables)]
+    families = [[key.table, *(child for child in key.children if child in tables)] for key in keys]
+    roles, findings = defaultdict(list), []
+    is_unknown = (F.col("n0") == 0) | F.exists("value", lambda part: part.isNull())
+    for key_no, (key, family) in enumerate(zip(keys, families)):
+        value = F.array(*[F.col(_quoted(name)).cast("string") for name in key.columns]).alias("value")
+        for member, name in enumerate(family):
+            roles[name].append(F.struct(F.lit(key_no).alias("key_no"), F.lit(member).alias("member"), value))
+            check = ("orphans", name, ",".join(key.columns)) if member else ("duplicate_keys", name, "*")
+            n = F.when(is_unknown, F.col(f"n{member}")) if member else F.greatest(F.col("n0") - 1, F.lit(0))
+            findings.append(F.struct(*_finding(*check, total(F.when(F.col("key_no") == key_no, n)))))
+
+    tagged = stack(tables[name].select(F.inline(F.array(*parts))) for name, parts in roles.items())
+    counts = [F.count_if(F.col("member") == i).alias(f"n{i}") for i in range(max(map(len, families)))]
+    per_value = tagged.groupBy("key_no", "value").agg(*counts)
+    return per_value.agg(F.array(*findings).alias("all")).select(F.inline("all"))
+
+
+def audit(
+    tables: Tables,
+    keys: Sequence[Key] = KEYS,
+    rules: Mapping[str, Sequence[str]] = BUSINESS_RULES,
+    ledger_gaps: DataFrame | None = None,
+) -> DataFrame:
+    """All checks in one table of findings. Pass the ledger's ``date_gaps`` if they are already at hand."""
+    findings = [row_checks(tables, rules)]
+    if present := [key for key in keys if key.table in tables]:
+        findings.append(key_checks(tables, present))
     if schemas.LEDGER in tables:
-        findings.append(missing_day_count(tables, schemas.LEDGER))
+        gaps = date_gaps(tables[schemas.LEDGER]) if ledger_gaps is None else ledger_gaps
+        findings.append(gaps.agg(*_finding("missing_days", schemas.LEDGER, "*", F.count("*"))))
     return stack(findings)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tillwise.operators.reshape import by_dimension, fill_calendar, top
 from tillwise.operators.sales import categorised
 from tillwise.series import CATEGORY_RETURN_RATE
 
+BY_CATEGORY = CATEGORY_RETURN_RATE.keys
 STANDARD_SIZES = ("S", "M", "L", "XL")
 
 # One-off cost, in money units, of tackling each return reason.
@@ -173,34 +174,38 @@ def refund_totals(returns: DataFrame, interventions: DataFrame, leading: int = 2
     return with_scalars(overall, costliest.agg(total("saving").alias("leading_saving")))
 
 
-def monthly_volumes(returns: DataFrame, lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Per category and month, the lines ordered and the returns received in it."""
-    categories = categorised(products)
-    sold = enrich(
-        lines.select("order_id", "product_id"),
-        product_id=categories,
-        order_id=orders.select("order_id", month_start("order_date")),
-    ).select("category", "month_start", F.lit(1).alias("n_lines"))
+def monthly_volumes(
+    returns: DataFrame, lines: DataFrame, orders: DataFrame, products: DataFrame, keys: Sequence[str] = BY_CATEGORY
+) -> DataFrame:
+    """Per month and non-null value of the product columns ``keys``, the lines ordered and the returns received.
+
+    Without keys this is the whole business, with the lines and returns of unknown and uncategorised products.
+    """
     received = returns.groupBy("product_id", month_start("return_date")).agg(F.count("*").alias("n_returns"))
-    returned = received.join(categories, "product_id").drop("product_id")
-    return stack([sold, returned]).groupBy("category", "month_start").agg(*_counts())
+    dimensions = {"order_id": orders.select("order_id", month_start("order_date"))}
+    if keys:
+        labels = products.select("product_id", *keys).dropna()
+        received, dimensions = received.join(labels, "product_id"), {"product_id": labels} | dimensions
+    sold = enrich(lines.select(*dimensions), **dimensions).select(*keys, "month_start", F.lit(1).alias("n_lines"))
+    return stack([sold, received.drop("product_id")]).groupBy(*keys, "month_start").agg(*_counts())
 
 
-def _month_grid(volumes: DataFrame, anchored: Column) -> DataFrame:
-    """Every month of a category from the first to the last one that meets a condition."""
+def _month_grid(volumes: DataFrame, anchored: Column, keys: Sequence[str]) -> DataFrame:
+    """Every month of a series from the first to the last one that meets a condition."""
     anchor = F.when(anchored, F.col("month_start"))
-    inside = F.col("month_start").between(across(F.min(anchor), "category"), across(F.max(anchor), "category"))
+    inside = F.col("month_start").between(across(F.min(anchor), *keys), across(F.max(anchor), *keys))
     spanned = volumes.withColumn("inside", inside).where("inside")
-    return fill_calendar(spanned, CATEGORY_RETURN_RATE, ["n_lines", "n_returns"], unit="month")
+    return fill_calendar(spanned, CATEGORY_RETURN_RATE.keyed_by(*keys), ["n_lines", "n_returns"], unit="month")
 
 
-def monthly_return_rate(volumes: DataFrame) -> DataFrame:
+def monthly_return_rate(volumes: DataFrame, keys: Sequence[str] = BY_CATEGORY) -> DataFrame:
     """The rate for reporting: null in a month that lacks either lines or returns."""
     has_both = F.expr("n_lines > 0 and n_returns > 0")
-    return _month_grid(volumes, has_both).withColumn("return_rate", F.when(has_both, ratio("n_returns", "n_lines")))
+    grid = _month_grid(volumes, has_both, keys)
+    return grid.withColumn("return_rate", F.when(has_both, ratio("n_returns", "n_lines")))
 
 
-def return_rate_series(volumes: DataFrame) -> DataFrame:
+def return_rate_series(volumes: DataFrame, keys: Sequence[str] = BY_CATEGORY) -> DataFrame:
     """The rate for modelling: a value in every month in which the category was on sale, 0 if idle."""
-    grid = _month_grid(volumes, F.col("n_lines") > 0)
-    return grid.select("category", "month_start", or_zero(ratio("n_returns", "n_lines")).alias("return_rate"))
+    grid = _month_grid(volumes, F.col("n_lines") > 0, keys)
+    return grid.select(*keys, "month_start", or_zero(ratio("n_returns", "n_lines")).alias("return_rate"))

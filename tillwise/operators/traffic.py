@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
 from tillwise.functions.numeric import denoised, double, money_mean, ratio, total
-from tillwise.functions.windows import across, gap, rank_by, share
+from tillwise.functions.windows import across, rank_by, share
 from tillwise.operators.joins import with_scalars
 from tillwise.operators.regression import correlation_pairs, line_fit
-from tillwise.operators.sales import valued_orders
 from tillwise.series import STORE_REVENUE, SeriesSpec
 
 VOLUMES = ("sessions", "unique_visitors", "page_views")
@@ -137,12 +136,12 @@ def conversion_funnel(traffic: DataFrame, orders: DataFrame, ledger: DataFrame,
     )
 
 
-def order_value_by(orders: DataFrame, lines: DataFrame, by: str) -> DataFrame:
-    """Orders and revenue per label.
+def order_value_by(valued: DataFrame, by: str) -> DataFrame:
+    """Orders and revenue per label, from all orders with their ``order_value``, null for those without lines.
 
     ``revenue_per_order`` counts orders without lines; ``mean_order_value`` does not.
     """
-    return valued_orders(orders.where(F.col(by).isNotNull()), lines, "left").groupBy(by).agg(
+    return valued.where(F.col(by).isNotNull()).groupBy(by).agg(
         F.count("*").alias("n_orders"),
         total("order_value").alias("revenue"),
         ratio(total("order_value"), F.count("*")).alias("revenue_per_order"),
@@ -150,19 +149,14 @@ def order_value_by(orders: DataFrame, lines: DataFrame, by: str) -> DataFrame:
     )
 
 
-def device_funnel(orders: DataFrame, lines: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Orders, conversion and revenue per session for each device type.
+def device_funnel(valued: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Orders, conversion and revenue per session for each device type, where traffic is not measured by device.
 
-    Traffic that has a ``device_type`` column is used as measured. Otherwise it is allotted by
-    order share, which gives every device the same conversion rate.
+    It is allotted by order share, which gives every device the same conversion rate.
     """
-    devices = order_value_by(orders, lines, "device_type").withColumn("order_share", share("n_orders"))
-    if "device_type" in traffic.columns:
-        visited, allotted = devices.join(_visits(traffic, "device_type"), "device_type", "left"), F.lit(1.0)
-    else:
-        visited, allotted = with_scalars(devices, _visits(traffic)), F.col("order_share")
-    sessions, visitors = allotted * F.col("sessions"), allotted * F.col("visitors")
-    return visited.select(
+    devices = order_value_by(valued, "device_type").withColumn("order_share", share("n_orders"))
+    sessions, visitors = (F.col("order_share") * F.col(name) for name in ("sessions", "visitors"))
+    return with_scalars(devices, _visits(traffic)).select(
         "device_type",
         "n_orders",
         "revenue",
@@ -175,14 +169,22 @@ def device_funnel(orders: DataFrame, lines: DataFrame, traffic: DataFrame) -> Da
     )
 
 
-def device_uplift(funnel: DataFrame) -> DataFrame:
-    """The revenue gained if the weakest device of a ``device_funnel`` converted like the best."""
-    rated = funnel.where("conversion_rate is not null").withColumn("rate", denoised("conversion_rate"))
-    ranked = rated.withColumns({"conversion_gap": gap("rate"), "rank": rank_by("rate", "device_type")})
-    extra_orders = F.col("est_sessions") * F.col("conversion_gap")
-    return ranked.where("rank = 1").select(
-        "device_type",
-        "conversion_gap",
-        extra_orders.alias("extra_orders"),
-        (extra_orders * double("mean_order_value")).alias("extra_revenue"),
+def device_uplift(valued: DataFrame, device_traffic: DataFrame) -> DataFrame:
+    """The revenue that each device would gain by converting like the best; the worst one's is the headline.
+
+    A device without measured visitors has no rate and so no uplift. Ties go to the smaller label.
+    """
+    devices = order_value_by(valued, "device_type").select("device_type", "n_orders", "mean_order_value")
+    visited = devices.join(_visits(device_traffic, "device_type"), "device_type", "left")
+    rated = visited.fillna(0, ["sessions", "visitors"]).withColumn("conversion_rate", ratio("n_orders", "visitors"))
+    rate = F.col("conversion_rate")
+    shortfall = across(F.max(rate)) - rate
+    return rated.withColumns(
+        {
+            "is_best": rate.isNotNull() & (rank_by(rate.desc_nulls_last(), "device_type") == 1),
+            "is_worst": rate.isNotNull() & (rank_by(rate.asc_nulls_last(), "device_type") == 1),
+            "conversion_gap": shortfall,
+            "extra_orders": F.col("sessions") * shortfall,
+            "revenue_uplift": F.col("sessions") * shortfall * double("mean_order_value"),
+        }
     )

@@ -20,7 +20,7 @@ def stock_imbalance(spark: SparkSession, tables: str) -> DataFrame:
 
 def stockout_leading_indicator(spark: SparkSession, tables: str) -> DataFrame:
     """Whether a category's fill rate foretells its next month's stockouts."""
-    return inventory.stockout_indicator(Catalog(spark, tables).inventory)
+    return inventory.stockout_indicator(inventory.stockout_months(Catalog(spark, tables).inventory))
 
 
 def stock_alerts(spark: SparkSession, tables: str) -> DataFrame:

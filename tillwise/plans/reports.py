@@ -71,3 +71,18 @@ def delivery_rating(spark: SparkSession, tables: str) -> DataFrame:
 def review_action_report(spark: SparkSession, tables: str) -> DataFrame:
     """Review coverage, poorly rated products, their refunds and the saving from fixing them."""
     return _run(reports.review_actions, spark, tables)["summary"]
+
+
+def win_back_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """The customers who have been silent for longer than three quarters of all gaps between orders."""
+    return _run(reports.win_back, spark, tables)["customers"]
+
+
+def company_driver_report(spark: SparkSession, tables: str) -> DataFrame:
+    """What moves the whole business's revenue and stockouts, in one row."""
+    return _run(reports.company_influences, spark, tables)["summary"]
+
+
+def company_return_outlook(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole business's monthly return rate with its parts, its anomalies and a six-month forecast."""
+    return _run(reports.return_outlook, spark, tables)["months"]

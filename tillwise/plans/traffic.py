@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.numeric import as_doubles
-from tillwise.operators import traffic
+from tillwise.operators import sales, traffic
 from tillwise.sources.catalog import Catalog
 
 
@@ -13,6 +13,10 @@ def _shared_days(shop: Catalog) -> DataFrame:
     return traffic.shared_days(shop.revenue_series, shop.traffic)
 
 
+def _valued_orders(shop: Catalog) -> DataFrame:
+    return sales.valued_orders(shop.orders, shop.lines, "left")
+
+
 def traffic_monthly(spark: SparkSession, tables: str) -> DataFrame:
     """Traffic volume and engagement per store and month."""
     return traffic.traffic_monthly(Catalog(spark, tables).traffic)
@@ -47,10 +51,16 @@ def traffic_scenarios(spark: SparkSession, tables: str) -> DataFrame:
 def order_source_value(spark: SparkSession, tables: str) -> DataFrame:
     """Orders, revenue and revenue per order for each order source."""
     shop = Catalog(spark, tables)
-    return as_doubles(traffic.order_value_by(shop.orders, shop.lines, "order_source").drop("mean_order_value"))
+    return as_doubles(traffic.order_value_by(_valued_orders(shop), "order_source").drop("mean_order_value"))
 
 
 def device_funnel(spark: SparkSession, tables: str) -> DataFrame:
     """Orders, order value and revenue per session for each device type."""
     shop = Catalog(spark, tables)
-    return as_doubles(traffic.device_funnel(shop.orders, shop.lines, shop.traffic))
+    return as_doubles(traffic.device_funnel(_valued_orders(shop), shop.traffic))
+
+
+def device_uplift(spark: SparkSession, tables: str) -> DataFrame:
+    """The revenue gained if each device converted like the best, from traffic measured per device."""
+    shop = Catalog(spark, tables)
+    return as_doubles(traffic.device_uplift(_valued_orders(shop), shop.device_traffic))
