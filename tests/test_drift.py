@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import day, rows_of, run_sql
-from tillwise.forecasting.drift import EXACT_UP_TO, feature_drift, ks_probability
+from tillwise.forecasting.drift import feature_drift, ks_probability
 from tillwise.forecasting.features import LAG_FEATURES, ROLLING_FEATURES
+from tillwise.jobs.forecasting import drift_report
 from tillwise.plans import equivalent_sql
 from tillwise.plans import features as feature_queries
 
@@ -29,9 +30,10 @@ def test_probabilities_equal_a_count_over_all_orderings(n, m, share):
 
 
 @pytest.mark.parametrize("statistic", [0.001, 0.01, 0.025])
-def test_the_limit_for_large_samples_continues_the_exact_value(statistic):
-    exact, limit = (ks_probability(n, n, int(statistic * n * n)) for n in (EXACT_UP_TO, EXACT_UP_TO + 1))
-    assert limit == pytest.approx(exact, rel=0.01)
+def test_exact_probabilities_of_large_samples_approach_the_limit(statistic):
+    n = 20_000
+    limit = 2 * sum((-1) ** (k - 1) * np.exp(-n * (k * statistic) ** 2) for k in range(1, 100))
+    assert ks_probability(n, n, int(statistic * n * n)) == pytest.approx(limit, rel=0.01)
 
 
 def test_rows_are_chosen_before_nulls_are_dropped(spark):
@@ -62,3 +64,27 @@ def test_statistics_equal_a_direct_comparison_of_the_samples(spark, awkward):
     found = feature_queries.feature_drift(spark, awkward.root).collect()
     assert {(row.store_id, row.feature_name): row.ks_stat for row in found} == pytest.approx(expected)
     assert not any(row.drifted for row in found if row.store_id == 2)
+
+
+def test_the_report_counts_drifts_of_all_61_inputs(spark, awkward):
+    matrix = feature_queries.training_matrix(spark, awkward.root).toPandas().sort_values("sales_date")
+    names, expected = matrix.columns[4:], {}
+    for name in names:
+        tests = []
+        for _, days in matrix.groupby("store_id"):
+            values, is_before = days[name].astype(float).round(6), days["sales_date"] < day("2022-01-01")
+            before, after = values[is_before].iloc[-365:].dropna(), values[~is_before].iloc[:365].dropna()
+            if (n := len(before)) and (m := len(after)):
+                tests.append((distance(before, after) / n / m, ks_probability(n, m, distance(before, after)) < 0.05))
+        if tests:
+            statistics, drifted = zip(*tests)
+            expected[name] = (len(tests), sum(drifted), np.mean(drifted), np.mean(statistics), max(statistics))
+    found = {row[0]: row[1:] for row in feature_queries.model_drift_report(spark, awkward.root).collect()}
+    assert len(names) == 61 and found == {name: pytest.approx(figures) for name, figures in expected.items()}
+
+
+def test_the_report_takes_its_own_features_window_and_level(awkward, tmp_path):
+    report = drift_report(awkward, str(tmp_path), ["year_no", "is_weekend"], day("2021-01-01"), rows=28, alpha=1e-12)
+    assert rows_of(report["stores"], "store_id", "n_features", "n_drifted") == [(1, 2, 1), (2, 2, 1), (5, 2, 0)]
+    first_store = [row for row in report["tests"].collect() if row.store_id == 1]
+    assert [(row.feature_name, row.n_train) for row in first_store] == [("year_no", 28), ("is_weekend", 28)]

@@ -5,11 +5,12 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import SparkSession
 
-from tillwise.forecasting.boosting import TreeSettings
+from tillwise.forecasting.boosting import FINE_TREES, TreeSettings
+from tillwise.forecasting.covariates import MATRIX_FEATURES
 from tillwise.forecasting.horizon import PLANNING_HORIZON, Horizon
 from tillwise.forecasting.model import ModelSettings, TargetMode
 from tillwise.jobs import forecasting
@@ -32,9 +33,9 @@ def load(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Stage a CSV delivery as Parquet tables, continuing a stopped load."""
     staged = Catalog(spark, args.tables)
     if args.single_shop:
-        outcomes = single_shop.import_export(args.raw, staged, args.refresh)
+        outcomes = single_shop.import_export(args.raw, staged, args.refresh, args.decode)
     else:
-        outcomes = staging.load_catalog(args.raw, staged, args.only, args.refresh)
+        outcomes = staging.load_catalog(args.raw, staged, args.only, args.refresh, args.decode)
     return {"staged": spark.createDataFrame(outcomes)}
 
 
@@ -49,11 +50,22 @@ def query(spark: SparkSession, args: argparse.Namespace) -> Report:
         return write_report(folder, {args.name: all_queries()[args.name](spark, args.tables)})
 
 
+def _holiday(text: str) -> tuple[str, list[str]]:
+    name, _, dates = text.partition("=")
+    for date in dates.split(","):
+        dt.date.fromisoformat(f"2000-{date}" if date.count("-") == 1 else date)
+    return name, dates.split(",")
+
+
 def _model_settings(args: argparse.Namespace, base: ModelSettings) -> ModelSettings:
     mode = TargetMode(args.mode)
-    trees = TreeSettings(max_trees=args.max_trees, learning_rate=args.learning_rate)
     return replace(
-        base, mode=mode, use_seasonal_features=mode == TargetMode.LEVEL, recency_decay=args.recency_decay, trees=trees
+        base,
+        mode=mode,
+        use_seasonal_features=mode == TargetMode.LEVEL,
+        recency_decay=args.recency_decay,
+        trees=TreeSettings(**{name: getattr(args, name) for name in asdict(base.trees)}),
+        seasonal=replace(base.seasonal, holidays=dict(args.holiday or base.seasonal.holidays)),
     )
 
 
@@ -63,6 +75,18 @@ def train(spark: SparkSession, args: argparse.Namespace) -> Report:
     return forecasting.train(Catalog(spark, args.tables), args.bundle, settings, not args.no_walk_forward)
 
 
+def stopping_curve(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Train the revenue model in small steps, show its error after every tree and save the best."""
+    settings = _model_settings(args, forecasting.CURVE_MODEL)
+    return forecasting.stopping_curve(Catalog(spark, args.tables), args.bundle, settings)
+
+
+def drift(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Test the model's inputs for drift after a cut-off."""
+    shop = Catalog(spark, args.tables)
+    return forecasting.drift_report(shop, args.out, args.features, args.cutoff, args.rows, args.alpha)
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Score the revenue model on expanding time folds without saving it."""
     return forecasting.validate(Catalog(spark, args.tables), args.out, _model_settings(args, ModelSettings()))
@@ -136,8 +160,9 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     options = add(load, "raw", "tables")
-    options.add_argument("--only", nargs="+", choices=schemas.TABLES, default=schemas.TABLES, metavar="TABLE")
+    options.add_argument("--only", nargs="+", choices=schemas.DECLARED, default=schemas.TABLES, metavar="TABLE")
     options.add_argument("--refresh", action="store_true", help="stage even the tables that are readable")
+    options.add_argument("--decode", action="store_true", help="read every byte of a table before reusing it")
     options.add_argument("--single-shop", action="store_true", help="the delivery is a single web shop's export")
 
     add(report, "tables", "out").add_argument("name", choices=REPORTS)
@@ -147,12 +172,26 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--no-walk-forward", action="store_true", help="skip the five validation fits")
     for bound in ("--start", "--end"):
         backtesting.add_argument(bound, type=dt.date.fromisoformat, required=True)
-    for options in (training, backtesting, add(validate, "tables", "out")):
+    fitting = dict.fromkeys([training, backtesting, add(validate, "tables", "out")], TreeSettings())
+    for options, trees in (fitting | {add(stopping_curve, "tables", "bundle"): FINE_TREES}).items():
         options.add_argument("--mode", choices=[mode.value for mode in TargetMode], default=TargetMode.LEVEL)
-        options.add_argument("--max-trees", type=int, default=TreeSettings.max_trees)
-        options.add_argument("--learning-rate", type=float, default=TreeSettings.learning_rate)
+        for name, default in asdict(trees).items():
+            options.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default, help="%(default)s")
+        options.add_argument(
+            "--holiday",
+            type=_holiday,
+            action="append",
+            metavar="NAME=DATE,...",
+            help="in place of the four fixed holidays: MM-DD, or YYYY-MM-DD for a movable feast; may be repeated",
+        )
         options.add_argument("--recency-decay", type=float, default=0.0, help="log growth of a row's weight per year")
 
+    options = add(drift, "tables", "out")
+    options.add_argument("--features", nargs="+", choices=MATRIX_FEATURES, default=MATRIX_FEATURES, metavar="NAME")
+    options.add_argument("--cutoff", type=dt.date.fromisoformat, default=forecasting.DRIFT_CUTOFF)
+    options.add_argument("--rows", type=int, default=365, help="days compared on either side")
+    options.add_argument("--alpha", type=float, default=0.05, help="significance level")
+
     options = add(forecast, "tables", "bundle", "out")
     options.add_argument("--start", type=dt.date.fromisoformat, default=PLANNING_HORIZON.start)
     options.add_argument("--end", type=dt.date.fromisoformat, default=PLANNING_HORIZON.end)

@@ -23,6 +23,8 @@ from tillwise.sources.catalog import Catalog
 TRAFFIC_VOLUME_FEATURES = ("session_lag_1", "visitors_lag_1")
 TRAFFIC_FEATURES = (*TRAFFIC_VOLUME_FEATURES, "bounce_rate_7d")
 COVARIATE_FEATURES = (*TRAFFIC_FEATURES, *PROMO_FEATURES, *INVENTORY_FEATURES)
+OWN_FEATURES = (*features.CALENDAR_FEATURES, *features.HISTORY_FEATURES, *features.LEVEL_FEATURES)
+MATRIX_FEATURES = (*OWN_FEATURES, *COVARIATE_FEATURES)
 RECENT_ROWS = 30
 
 
@@ -103,9 +105,7 @@ def feature_matrix(days: DataFrame, covariates: Covariates, series: SeriesSpec =
     joined = spread(covariates.attach(days, series), *series.keys)
     own = features.history_features(features.level_features(joined, series), series)
     outside = [name for name in COVARIATE_FEATURES if name in joined.columns]
-    return features.calendar_features(own, series.date).select(
-        *days.columns, *features.CALENDAR_FEATURES, *features.HISTORY_FEATURES, *features.LEVEL_FEATURES, *outside
-    )
+    return features.calendar_features(own, series.date).select(*days.columns, *OWN_FEATURES, *outside)
 
 
 def future_covariates(

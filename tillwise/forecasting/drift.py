@@ -12,24 +12,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.numeric import fraction
 from tillwise.functions.student import NEGLIGIBLE_P
 from tillwise.series import STORE_REVENUE, SeriesSpec
 
-EXACT_UP_TO = 10_000
-
 
 def ks_probability(n: int, m: int, distance: int) -> float:
     """Chance that samples of ``n`` and ``m`` untied values differ by at least ``distance / (n * m)``.
 
-    Counts the lattice paths that keep a smaller distance from the diagonal (Hodges, 1958). Beyond
-    ``EXACT_UP_TO`` values on a side, Kolmogorov's limit is used.
+    Counts the lattice paths that keep a smaller distance from the diagonal (Hodges, 1958), exactly at any size.
     """
     if distance == 0:
         return 1.0
-    if max(n, m) > EXACT_UP_TO:
-        exponent = 2 * distance**2 / (n * m * (n + m))
-        terms = range(1, 2 + int(math.sqrt(40 / max(exponent, 0.02))))
-        return 1.0 if exponent < 0.02 else 2 * sum((-1) ** (k - 1) * math.exp(-exponent * k * k) for k in terms)
     if n == m:
         # By reflection, the share of paths that reach each multiple of the distance counts with alternating sign.
         steps, i = -(-distance // n), np.arange(n)
@@ -56,16 +50,20 @@ def feature_drift(
     series: SeriesSpec = STORE_REVENUE,
     rows: int = 365,
     alpha: float = 0.05,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Compare each feature over a series' last ``rows`` rows before the cut-off and its first from then on.
 
     Nulls are dropped after the rows are chosen, and a feature without values on both sides is skipped.
+    Given ``decimals``, values that agree to that many places are ties.
     """
     is_before = F.col(series.date) < cutoff
     from_cutoff = F.row_number().over(series.in_order) - F.count_if(is_before).over(series.whole)
     near = df.withColumns({"_before": is_before, "_near": from_cutoff.between(1 - rows, rows)}).where("_near")
     long = near.unpivot([*series.keys, "_before"], list(features), "feature_name", "_value")
     values = long.where("_value is not null")
+    if decimals is not None:
+        values = values.withColumn("_value", F.round("_value", decimals))
 
     test = Window.partitionBy(*series.keys, "feature_name").orderBy("_value")
     everything = test.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -83,3 +81,19 @@ def feature_drift(
     statistic = F.col("_distance") / (F.col("n_train").cast("bigint") * F.col("n_test"))
     tested = largest.withColumns({"ks_stat": statistic, "p_value": probability}).drop("_distance")
     return tested.withColumn("drifted", F.col("p_value") < alpha)
+
+
+def drift_by_feature(tests: DataFrame) -> DataFrame:
+    """In how many stores each feature of ``feature_drift`` was tested and has drifted, and how far."""
+    return tests.groupBy("feature_name").agg(
+        F.count("*").alias("n_stores"),
+        F.count_if("drifted").alias("n_drifted"),
+        fraction(F.col("drifted")).alias("drift_share"),
+        F.avg("ks_stat").alias("mean_ks_stat"),
+        F.max("ks_stat").alias("max_ks_stat"),
+    )
+
+
+def drift_by_series(tests: DataFrame, series: SeriesSpec = STORE_REVENUE) -> DataFrame:
+    """How many of each series' features were tested and have drifted."""
+    return tests.groupBy(*series.keys).agg(F.count("*").alias("n_features"), F.count_if("drifted").alias("n_drifted"))

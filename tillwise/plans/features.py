@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from tillwise.forecasting import covariates, drift, features, projections, split
 from tillwise.forecasting.covariates import Covariates
 from tillwise.forecasting.horizon import PLANNING_HORIZON
 from tillwise.functions.numeric import as_doubles, leading_bits
+from tillwise.jobs.forecasting import DRIFT_CUTOFF, drift_report
 from tillwise.operators.inventory import INVENTORY_FEATURES, inventory_monthly
 from tillwise.operators.joins import with_scalars
 from tillwise.operators.reshape import latest_rows
@@ -18,8 +17,7 @@ from tillwise.operators.traffic import daily_traffic
 from tillwise.series import STORE_REVENUE
 from tillwise.session import spread
 from tillwise.sources.catalog import Catalog
-
-DRIFT_CUTOFF = dt.date(2022, 1, 1)
+from tillwise.sources.storage import scratch_folder
 
 
 def _revenue(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,6 +75,11 @@ def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
     return drift.feature_drift(tied, [*features.LAG_FEATURES, *features.ROLLING_FEATURES], DRIFT_CUTOFF)
 
 
+def model_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """In how many stores each of the 61 model inputs is distributed differently from 2022 on."""
+    return drift_report(Catalog(spark, tables), scratch_folder(spark, "drift"))["features"]
+
+
 def project_promotions(spark: SparkSession, tables: str) -> DataFrame:
     """The real and repeated campaigns that reach into the planning horizon, and how much of it they cover."""
     campaigns = projections.project_promotions(Catalog(spark, tables).promotions, PLANNING_HORIZON)
