@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # HTML elements by what they mean for the layout of text.
@@ -40,10 +40,11 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False)
 class TagPath:
-    """The block elements from the root down to one, told apart by tag and class. Like elements share a path."""
+    """The block elements from the root down to one. Like elements share a path, and ``n_elements`` counts them."""
 
     parent: TagPath | None
     tag: str
+    n_elements: int = 0
 
 
 @dataclass(frozen=True)
@@ -55,13 +56,13 @@ class Block:
 
 @dataclass(eq=False)
 class _Element:
-    """``holder`` is the nearest block element around it; an inline element has no ``path``."""
+    """``holder`` is the nearest block element around it, and ``labels`` are its class, id and role."""
 
     tag: str
     depth: int = 0
     holder: _Element | None = None
-    path: TagPath | None = None
-    names: frozenset[str] = frozenset()
+    labels: str = ""
+    child_tags: set[str] = field(default_factory=set)
     unread: bool = False
     in_link: bool = False
     in_article: bool = False
@@ -71,7 +72,7 @@ class _Element:
 
     @property
     def block(self) -> _Element:
-        return self if self.path else self.holder
+        return self if self.tag in _BLOCKS else self.holder
 
 
 class _Reader(HTMLParser):
@@ -79,8 +80,7 @@ class _Reader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        root = _Element("", path=TagPath(None, ""))
-        self.paths: dict[tuple, TagPath] = {(): root.path}
+        root = _Element("html")
         self.elements = [root]
         self.texts: list[tuple[_Element, str, int]] = []
         self._open = [root]
@@ -104,10 +104,8 @@ class _Reader(HTMLParser):
         element.in_link = around.in_link or (tag == "a" and "href" in values)
         element.in_article = around.in_article or tag in ("article", "main")
         if tag in _BLOCKS:
-            labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-            element.names = frozenset(part.lower() for part in _NAME_PART.findall(_QUALIFIER.sub("", labels)))
-            step = (around.block.path, tag, *_NAME_PART.findall(values.get("class", "")))
-            element.path = self.paths.setdefault(step, TagPath(around.block.path, tag))
+            element.labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).strip()
+            element.holder.child_tags.add(tag)
             self.elements.append(element)
         self._open.append(element)
         self._open_by_tag[tag].append(element)
@@ -117,7 +115,7 @@ class _Reader(HTMLParser):
             return
         element = self._open_by_tag[tag][-1]
         spans_blocks = element.depth <= self._open[-1].block.depth
-        if spans_blocks and (element.path or element.unread or tag == "a"):
+        if spans_blocks and (tag in _BLOCKS or element.unread or tag == "a"):
             self.end_block()
             self._close(element)
         elif not spans_blocks:
@@ -148,12 +146,24 @@ def _mark_furniture(elements: list[_Element]) -> None:
         element.holds_headline |= element.tag in ("h1", "main", "body")
         element.holder.holds_headline |= element.holds_headline
     for element in elements[1:]:
-        named = element.tag == "form" or not element.names.isdisjoint(_FURNITURE_WORDS)
+        names = {part.lower() for part in _NAME_PART.findall(_QUALIFIER.sub("", element.labels))}
+        named = element.tag == "form" or not names.isdisjoint(_FURNITURE_WORDS)
         element.is_furniture = (
             element.holder.is_furniture or element.tag in _FURNITURE or (named and not element.holds_headline)
         )
         element.in_header = element.holder.in_header or element.tag == "header"
-        element.in_header |= "header" in element.names and not element.holds_headline
+        element.in_header |= "header" in names and not element.holds_headline
+
+
+def _tag_paths(elements: list[_Element]) -> dict[_Element, TagPath]:
+    """Containers are told apart by their labels or, if they have none, by the kinds of blocks that they hold."""
+    paths, known = {elements[0]: TagPath(None, "html", 1)}, {}
+    for element in elements[1:]:
+        parent = paths[element.holder]
+        kind = None if element.tag in PARAGRAPHS else element.labels or frozenset(element.child_tags)
+        paths[element] = known.setdefault((parent, element.tag, kind), TagPath(parent, element.tag))
+        paths[element].n_elements += 1
+    return paths
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
@@ -167,9 +177,10 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     reader.close()
     reader.end_block()
     _mark_furniture(reader.elements)
+    paths = _tag_paths(reader.elements)
     blocks = [
-        Block(element.path, text, link_chars)
+        Block(paths[element], text, link_chars)
         for element, text, link_chars in reader.texts
         if not element.is_furniture and (not element.in_header or (element.in_article and element.tag in HEADINGS))
     ]
-    return blocks, list(reader.paths.values())
+    return blocks, list(dict.fromkeys(paths.values()))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.columns import annotate
 from tillwise.llm.html_blocks import HEADINGS, PARAGRAPHS, Block, TagPath, read_blocks
 
+_BOXES = ("div", "section")
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
 
@@ -25,69 +26,90 @@ _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 class ExtractionSettings:
     """``threshold`` is the share of the best path's score that content must reach.
 
-    ``decay`` is what smoothing keeps of a ratio on leaving a container. ``outside`` discounts paths outside the
-    part of the page that holds the article or its headline. Paths with more than ``max_link_share`` of their
-    text in links are menus.
+    ``decay`` is what smoothing keeps of a ratio on crossing a container. ``outside`` discounts paths outside the
+    part of the page that holds the article or its headline and at least ``min_central_share`` of the prose. Paths
+    with more than ``max_link_share`` of their text in links are menus.
     """
 
     threshold: float = 0.3
     decay: float = 0.1
     outside: float = 0.25
+    min_central_share: float = 0.15
     max_link_share: float = 0.7
 
 
+def _below(roots: set[TagPath], paths: list[TagPath]) -> set[TagPath]:
+    found: set[TagPath] = set()
+    for path in paths:
+        if path.parent in roots or path.parent in found:
+            found.add(path)
+    return found
+
+
 def _smooth(ratios: dict[TagPath, float], paths: list[TagPath], decay: float) -> dict[TagPath, float]:
     """Give each path the best ratio of any path, decayed by the containers that lie between them.
 
-    Paragraphs share their ratio in full with their container, and so with its headings, lists and tables.
-    The containers inside an ``article`` element do the same.
+    Paragraphs share their ratio in full with their container, and so with its headings, lists and tables, but
+    not with the boxes inside it. Nothing decays within an ``article`` element.
     """
-    within_article: set[TagPath] = set()
-    for path in paths[1:]:
-        if path.parent.tag == "article" or path.parent in within_article:
-            within_article.add(path)
+    in_article = _below({path for path in paths if path.tag == "article"}, paths)
     smoothed = {path: ratios.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
-        kept = 1.0 if path.tag in PARAGRAPHS or path in within_article else decay
+        kept = 1.0 if path.tag in PARAGRAPHS or path in in_article else decay
         smoothed[path.parent] = max(smoothed[path.parent], kept * smoothed[path])
     for path in paths[1:]:
-        smoothed[path] = max(smoothed[path], smoothed[path.parent])
+        kept = 1.0 if path.tag not in _BOXES or path in in_article else decay
+        smoothed[path] = max(smoothed[path], kept * smoothed[path.parent])
     return smoothed
 
 
-def _content_paths(blocks: list[Block], paths: list[TagPath], settings: ExtractionSettings) -> set[TagPath]:
+def _central_paths(prose_chars: dict[TagPath, int], paths: list[TagPath], min_share: float) -> set[TagPath]:
+    """The paths in the innermost article, or container of a headline, that holds a fair share of the prose."""
+    totals, marked = Counter(prose_chars), {path for path in paths if path.tag in ("article", "main")}
+    marked |= {path.parent for path in prose_chars if path.tag == "h1"}
+    for path in reversed(paths[1:]):
+        totals[path.parent] += totals[path] * (path.tag not in HEADINGS)
+        if path in marked:
+            marked.add(path.parent)
+    fair = {path for path in marked if totals[path] >= min_share * totals[paths[0]]}
+    innermost = fair - {path.parent for path in fair}
+    return innermost | _below(innermost, paths)
+
+
+def _path_scores(blocks: list[Block], paths: list[TagPath], settings: ExtractionSettings) -> dict[TagPath, float]:
+    """The fused ratios of each path that has text and is not a menu."""
     nodes, chars, links, marks = Counter(), Counter(), Counter(), Counter()
     for block in blocks:
         nodes[block.path] += 1
         chars[block.path] += len(block.text)
         links[block.path] += block.link_chars
         marks[block.path] += len(_PUNCTUATION.findall(block.text))
-    prose = [path for path in nodes if links[path] <= settings.max_link_share * chars[path]]
-
-    central = {path.parent for path in nodes if path.tag == "h1"}
-    for path in paths[1:]:
-        if path.tag in ("article", "main") or path.parent in central:
-            central.add(path)
-    # Dividing by the root of the node count balances a path's total against its mean per node.
-    scale = {path: (1.0 if path in central else settings.outside) / math.sqrt(nodes[path]) for path in prose}
-    text = _smooth({path: (chars[path] - links[path]) * scale[path] for path in prose}, paths, settings.decay)
+    prose = {path: chars[path] - links[path] for path in nodes if links[path] <= settings.max_link_share * chars[path]}
+
+    central = _central_paths(prose, paths, settings.min_central_share)
+    # Paragraphs in one container add up in part, whereas those in repeated ones, such as teasers, are averaged.
+    scale = {
+        path: (1.0 if path in central else settings.outside) / math.sqrt(nodes[path] * (path.parent or path).n_elements)
+        for path in prose
+    }
+    text = _smooth({path: prose[path] * scale[path] for path in prose}, paths, settings.decay)
     punctuation = _smooth({path: (marks[path] + 1) * scale[path] for path in prose}, paths, settings.decay)
-    fused = {path: math.sqrt(text[path] * punctuation[path]) for path in prose}
-    cut = settings.threshold * max(fused.values(), default=0)
-    return {path for path in prose if fused[path] >= cut}
+    return {path: math.sqrt(text[path] * punctuation[path]) for path in prose}
 
 
 def main_text(html: str, settings: ExtractionSettings = ExtractionSettings()) -> str:
-    """The blocks on content paths, and the headings that introduce them, one per line."""
+    """The blocks on content paths, one per line, with their headings and the lists, tables and code between them."""
     blocks, paths = read_blocks(html)
-    content = _content_paths(blocks, paths, settings)
-    lines, keep = [], False
-    for block in reversed(blocks):
-        keep = block.path in content or (keep and block.path.tag in HEADINGS)
-        if keep:
-            lines.append(block.text)
-        keep = keep and block.path.tag != "h1"
-    return "\n".join(reversed(lines))
+    scores = _path_scores(blocks, paths, settings)
+    cut = settings.threshold * max(scores.values(), default=0)
+    content = {number for number, block in enumerate(blocks) if scores.get(block.path, -1) >= cut}
+    for number in range(min(content, default=0), max(content, default=0)):
+        if blocks[number].path in scores and blocks[number].path.tag not in {"p", *_BOXES, *HEADINGS}:
+            content.add(number)
+    for number in reversed(range(len(blocks) - 1)):
+        if blocks[number].path.tag in HEADINGS and number + 1 in content and blocks[number + 1].path.tag != "h1":
+            content.add(number)
+    return "\n".join(blocks[number].text for number in sorted(content))
 
 
 def extract_main_text(pages: DataFrame, settings: ExtractionSettings = ExtractionSettings()) -> DataFrame:
