@@ -13,7 +13,7 @@ from tillwise.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoding, trusted_bound
 from tillwise.llm.queries import BYTE_VOCABULARY
 from tillwise.llm.vocabularies import vocabulary_file
 
-FRAGMENTS = ["'", "s", "re", "l", "r", "a", " ", " ", "\n", "\xa0", "\x1c", "1", "!", "é", "😀"]
+FRAGMENTS = ["'", "s", "re", "l", "r", "a", " ", " ", "\n", "\xa0", "\u2003", "\x1c", "1", "!", "é", "😀"]
 
 
 def library_encoding() -> tiktoken.Encoding:
@@ -44,6 +44,12 @@ def test_ids_equal_those_of_the_whole_text_and_decode_to_it(spark, encoding, chu
     assert [bytes(row.decoded) for row in rows] == [(text or "").encode() for text in texts]
 
 
+def test_ids_are_computed_once_however_often_they_are_used(spark, encoding):
+    used = encoding.encode(corpus(spark, ["text"])).where("size(ids) > 0").withColumn("raw", encoding.decode("ids"))
+    plan = used._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("encode_pieces(text") == plan.count("encode_pieces(piece") == 1
+
+
 def test_a_run_of_a_million_characters_round_trips(spark, encoding):
     texts = ["a" + " " * 1_100_000 + "b"]
     decoded = encoding.encode(corpus(spark, texts)).select(encoding.decode("ids").cast("string"))

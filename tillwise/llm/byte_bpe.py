@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.columns import per_worker, row_slices, text_or_empty, with_fields
+from tillwise.llm.columns import once, per_worker, row_slices, text_or_empty, with_fields
 
 # The pre-token pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -104,7 +104,7 @@ class BytePairEncoding:
                 [pa.array(map(encode, pieces[rows].to_pylist()), layout) for rows in row_slices(pieces)]
             )
 
-        return encode_pieces(piece)
+        return once(encode_pieces(piece))
 
 
 def _in_order(value: str, position: str) -> Column:

@@ -33,13 +33,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def with_fields(df: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, replacing columns of the same name.
+def once(value: Column) -> Column:
+    """The value passed through a generator. Otherwise Spark may compute it again for each later use or filter."""
+    return F.explode_outer(F.array(value))
 
-    The struct passes through a generator, so a later filter on a field cannot make Spark compute it twice.
-    """
+
+def with_fields(df: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct, computed once, as columns. They replace columns of the same name."""
     name = f"fields_{uuid.uuid4().hex}"
-    packed = df.select("*", F.explode_outer(F.array(struct)).alias(name))
+    packed = df.select("*", once(struct).alias(name))
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
