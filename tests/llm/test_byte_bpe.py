@@ -47,7 +47,8 @@ def test_ids_equal_those_of_the_whole_text_and_decode_to_it(spark, encoding, chu
 def test_ids_are_computed_once_however_often_they_are_used(spark, encoding):
     used = encoding.encode(corpus(spark, ["text"])).where("size(ids) > 0").withColumn("raw", encoding.decode("ids"))
     plan = used._jdf.queryExecution().sparkPlan().toString()
-    assert plan.count("encode_pieces(text") == plan.count("encode_pieces(piece") == 1
+    # Once for the texts of one chunk, and once for the pieces of longer ones.
+    assert plan.count("encode_pieces(") == 2
 
 
 def test_a_run_of_a_million_characters_round_trips(spark, encoding):

@@ -9,6 +9,7 @@ very long word, the piece runs on into the next chunk.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from itertools import accumulate
 from pathlib import Path
 
@@ -19,7 +20,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.columns import once, per_worker, row_slices, text_or_empty, with_fields
+from tillwise.llm.columns import per_worker, row_slices, text_or_empty, with_fields
 
 # The pre-token pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -71,12 +72,12 @@ class BytePairEncoding:
             raise ValueError("The overlap must be positive and no longer than a chunk.")
         texts = docs.select("doc_id", text_or_empty().alias("text"))
         is_long = F.length("text") > chunk_chars
-        whole = texts.where(~is_long).select("doc_id", self._ids("text").alias("ids"))
+        whole = self._encoded(texts.where(~is_long).withColumnRenamed("text", "piece"))
 
         chunks = _scanned_chunks(texts.where(is_long), chunk_chars, overlap_chars)
         pieces = _stitched_pieces(chunks, chunk_chars).repartition("doc_id", "digest", "piece_no")
-        encoded = pieces.select("doc_id", "digest", "copies", "piece_no", self._ids("piece").alias("ids"))
-        joined = encoded.groupBy("doc_id", "digest", "copies").agg(F.flatten(_in_order("ids", "piece_no")).alias("ids"))
+        encoded = self._encoded(pieces).groupBy("doc_id", "digest", "copies")
+        joined = encoded.agg(F.flatten(_in_order("ids", "piece_no")).alias("ids"))
         repeated = joined.select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies")))
         return whole.union(repeated.select("doc_id", "ids"))
 
@@ -87,24 +88,29 @@ class BytePairEncoding:
         """
         token_bytes = self._token_bytes
 
+        def concatenate(lists: pa.Array) -> pa.Array:
+            offsets = pc.subtract(lists.offsets, lists.offsets[0])
+            tokens = pa.ListArray.from_arrays(offsets, token_bytes().take(lists.flatten()), mask=lists.is_null())
+            return pc.binary_join(tokens, b"")
+
         @F.arrow_udf("binary")
-        def concatenate_tokens(lists: pa.Array) -> pa.Array:
-            tokens = pa.ListArray.from_arrays(lists.offsets, token_bytes().take(lists.values))
-            return pc.if_else(lists.is_valid(), pc.binary_join(tokens, b""), None)
+        def decode_ids(lists: pa.Array) -> pa.Array:
+            return pa.concat_arrays([concatenate(lists[rows]) for rows in row_slices(lists)])
 
-        return concatenate_tokens(ids)
+        return decode_ids(ids)
 
-    def _ids(self, piece: str) -> Column:
+    def _encoded(self, pieces: DataFrame) -> DataFrame:
+        """Replace the column ``piece`` by its ``ids``, which leave the worker a slice at a time."""
         codec = self._codec
 
-        @F.arrow_udf("array<int>")
-        def encode_pieces(pieces: pa.Array) -> pa.Array:
-            encode, layout = codec().encode, pa.list_(pa.int32())
-            return pa.concat_arrays(
-                [pa.array(map(encode, pieces[rows].to_pylist()), layout) for rows in row_slices(pieces)]
-            )
+        def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in row_slices(batch["piece"]):
+                    ids = pa.array(map(codec().encode, batch["piece"][rows].to_pylist()), pa.list_(pa.int32()))
+                    yield batch[rows].drop_columns("piece").append_column("ids", ids)
 
-        return once(encode_pieces(piece))
+        schema = pieces.withColumn("ids", F.lit(None).cast("array<int>")).drop("piece").schema
+        return pieces.mapInArrow(encode_pieces, schema)
 
 
 def _in_order(value: str, position: str) -> Column:

@@ -33,23 +33,22 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def once(value: Column) -> Column:
-    """The value passed through a generator. Otherwise Spark may compute it again for each later use or filter."""
-    return F.explode_outer(F.array(value))
-
-
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct, computed once, as columns. They replace columns of the same name."""
+    """Add the fields of a struct as columns, replacing columns of the same name.
+
+    The struct passes through a generator, so no later use of a field can make Spark compute it twice.
+    """
     name = f"fields_{uuid.uuid4().hex}"
-    packed = df.select("*", once(struct).alias(name))
+    packed = df.select("*", F.explode_outer(F.array(struct)).alias(name))
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
-def row_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole rows that hold about ``SLICE_BYTES`` of text. They bound a task's temporary arrays."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
+def row_slices(values: pa.Array) -> Iterator[slice]:
+    """Runs of whole texts or lists with about ``SLICE_BYTES`` bytes or elements. They bound temporary arrays."""
+    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    sizes = lengths.fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(values)]))
 
 
 def annotate(df: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str, source: str = "text") -> DataFrame:
