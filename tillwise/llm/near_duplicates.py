@@ -27,11 +27,14 @@ from tillwise.llm.columns import per_worker, text_or_empty
 from tillwise.llm.components import connected_components
 from tillwise.llm.shingle_weights import TfIdf, WeightedText
 from tillwise.llm.weighted_minhash import WeightedMinHash
+from tillwise.session import fallback_settings
 from tillwise.sources.storage import materialize, scratch_folder, scratch_scope, write_table
 
 _SKETCH = "digest binary, total double, shared double, bands array<long>, shingles array<long>, weights array<float>"
 # What a text adds to the load of a tile besides its shingles.
 _TEXT_LOAD = 256
+# Every step ends in a written table, so its shuffle files can go at once instead of at the next garbage collection.
+_PROMPT_CLEAN_UP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ def near_duplicate_classes(docs: DataFrame, settings: DedupSettings = DedupSetti
     spark = docs.sparkSession
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     result = f"{scratch_folder(spark, 'duplicate-classes')}/rows"
-    with scratch_scope(spark):
+    with scratch_scope(spark), fallback_settings(spark, _PROMPT_CLEAN_UP):
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
         members = materialize(texts.select("doc_id", digest, F.octet_length("text").alias("n_bytes")), "members")
         by_text = members.dropna(subset="doc_id").groupBy("digest", "n_bytes")
