@@ -36,6 +36,12 @@ def test_the_label_model_recovers_accuracies_and_does_not_count_an_echo_twice():
     assert np.mean((model.posterior(votes) > 0.5) == truth) > 0.93
 
 
+def test_a_link_does_not_turn_two_agreeing_voters_into_a_sign_of_clean_text():
+    votes, counts = np.arange(7)[:, None] >> np.arange(3) & 1, np.array([400, 11, 8, 24, 3, 24, 30])
+    model = fit_label_model(votes, counts, np.full(7, np.nan), np.array([0.03, 0.62, 0.99])[votes.sum(axis=1)])
+    assert (model.posterior(votes) > 0.5).tolist() == votes.any(axis=1).tolist()
+
+
 @pytest.mark.parametrize(
     "text, voter",
     # Made up for the test.

@@ -53,7 +53,8 @@ def fit_label_model(
 
     ``known`` holds a pattern's true label, or NaN; known labels stay fixed, and ``guesses`` start the others.
     Links between voters could also explain away the agreement that reveals the label, so they are allowed one
-    at a time, for as long as each improves the likelihood by more than its BIC penalty.
+    at a time, for as long as each improves the likelihood by more than its BIC penalty and none turns the
+    agreement of two reliable voters into evidence against the label.
     """
 
     def fit_with(max_links: int) -> tuple[float, LabelModel]:
@@ -67,14 +68,22 @@ def fit_label_model(
         return counts @ np.logaddexp(*possible) - max_links * np.log(counts.sum() + 2), model
 
     merit, best = fit_with(0)
+    reliable = best.accuracies > max(0.5, best.prevalence)
     for max_links in range(1, votes.shape[1]):
         new_merit, model = fit_with(max_links)
-        if new_merit <= merit:
+        if new_merit <= merit or _reverses_agreement(model, reliable, votes, counts):
             break
         merit, best = new_merit, model
     return best
 
 
+def _reverses_agreement(model: LabelModel, reliable: np.ndarray, votes: np.ndarray, counts: np.ndarray) -> bool:
+    """Whether label 1 is rarer than usual where a reliable voter fires together with its reliable parent."""
+    together = votes * _parent_votes(votes, model.parents)
+    lift = (counts * (model.posterior(votes) - model.prevalence)) @ together
+    return bool(np.any((lift < 0) & reliable & reliable[model.parents]))
+
+
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return votes[:, parents] * (parents >= 0)
 
